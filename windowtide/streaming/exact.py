@@ -1,0 +1,234 @@
+"""Record-exact grace and refire contracts on a stream.
+
+Both contracts depend on a clock per topic partition that moves record by
+record in offset order, and one machine's row can close another machine's
+windows.  Spark's watermark is global and moves per micro-batch, so these
+contracts run as ``groupBy(topic, partition).applyInPandasWithState``: each
+clock group receives its rows of a micro-batch as Arrow batches, sorts them
+by offset, and carries in its state the clock, the last offset seen (which
+also drops redelivered copies) and the open window sums.  Sums are exact
+integers of the 18-decimal scale, never floats, and means are rounded half
+away from zero.  No timeout and no Spark watermark is used, so Spark never
+drops a row before the contract sees it; each contract evicts its own
+closed windows, so the state stays bounded by the open windows.
+
+Parallelism is the number of topic partitions; the rows one group handles
+per micro-batch are bounded by the source's ``maxOffsetsPerTrigger`` /
+``maxFilesPerTrigger``.
+
+Bounded input ends with one *end marker* per topic partition (``flush``
+true): the refire contract then flushes its open windows; the grace
+contract leaves them unemitted.
+"""
+
+from __future__ import annotations
+
+import decimal
+import heapq
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from windowtide.operators.records import RECORD_KEY
+from windowtide.session import ship_package
+from windowtide.streaming.sinks import result_envelope
+from windowtide.streaming.watermark import valid_stream
+
+_EXACT = decimal.Context(prec=200)
+_SCALE = 18
+
+STATE_SCHEMA = "state string"
+GRACE_OUTPUT = ("topic string, partition int, s long, machine string, "
+                "cpu decimal(38,18), ram decimal(38,18)")
+REFIRE_OUTPUT = ("topic string, partition int, machine string, ts_ms long, revision int, "
+                 "cpu decimal(38,18), ram decimal(38,18)")
+
+
+def _units(d: decimal.Decimal) -> int:
+    """Exact integer count of 1e-18 units in a decimal."""
+    return int(_EXACT.scaleb(d, _SCALE))
+
+
+def _mean(total: int, n: int) -> decimal.Decimal:
+    """``total / n`` in 1e-18 units, rounded half away from zero, as a Decimal."""
+    q = (2 * abs(total) + n) // (2 * n)
+    return decimal.Decimal(-q if total < 0 else q).scaleb(-_SCALE, _EXACT)
+
+
+def exact_input(records: DataFrame) -> DataFrame:
+    """Valid records shaped for the stateful contracts."""
+    return valid_stream(records).select(
+        *RECORD_KEY, F.unix_millis("ts").alias("t"), "machine", "cpu", "ram", F.lit(False).alias("flush")
+    )
+
+
+def end_markers(markers: DataFrame) -> DataFrame:
+    """End-of-input rows (``topic, partition``) shaped like :func:`exact_input`."""
+    return markers.select(
+        "topic", "partition",
+        F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("bigint").alias("t"),
+        F.lit(None).cast("string").alias("machine"),
+        F.lit(None).cast("decimal(38,18)").alias("cpu"), F.lit(None).cast("decimal(38,18)").alias("ram"),
+        F.lit(True).alias("flush"),
+    )
+
+
+def _batch(pdfs: Iterator[pd.DataFrame], last: int | None) -> tuple[pd.DataFrame, bool]:
+    """This batch's new data rows in offset order, and whether input ended."""
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame(columns=["offset", "t", "machine", "cpu", "ram", "flush"]), False
+    pdf = pd.concat(frames, ignore_index=True)
+    ended = bool(pdf["flush"].any())
+    rows = pdf[~pdf["flush"]]
+    rows = rows.sort_values("offset", kind="stable").drop_duplicates("offset")
+    if last is not None:
+        rows = rows[rows["offset"] > last]
+    return rows, ended
+
+
+def _load(state: GroupState, empty: dict) -> dict:
+    return json.loads(state.get[0]) if state.exists else dict(empty)
+
+
+# ---------------------------------------------------------------- grace
+
+def grace_function(size: int, step: int, grace: int):
+    """State function of the grace contract for one topic partition."""
+
+    def step_fn(key, pdfs, state: GroupState):
+        st = _load(state, {"clock": None, "last": None, "open": {}})
+        rows, _ = _batch(pdfs, st["last"])
+        opened = st["open"]
+        clock = st["clock"]
+        for off, t, machine, cpu, ram in zip(rows["offset"], rows["t"], rows["machine"], rows["cpu"], rows["ram"]):
+            t = int(t)
+            clock = t if clock is None else max(clock, t)
+            s = t - t % step
+            cu, ru = _units(cpu), _units(ram)
+            while s > t - size and s >= 0:
+                if clock < s + size + grace:
+                    k = f"{s}|{machine}"
+                    acc = opened.get(k)
+                    if acc is None:
+                        opened[k] = [cu, ru, 1]
+                    else:
+                        acc[0] += cu
+                        acc[1] += ru
+                        acc[2] += 1
+                s -= step
+            st["last"] = int(off)
+        st["clock"] = clock
+        out = []
+        if clock is not None:
+            for k in [k for k in opened if int(k.split("|", 1)[0]) + size + grace <= clock]:
+                s, machine = k.split("|", 1)
+                cu, ru, n = opened.pop(k)
+                out.append((key[0], key[1], int(s), machine, _mean(cu, n), _mean(ru, n)))
+        state.update((json.dumps(st),))
+        if out:
+            yield pd.DataFrame(out, columns=["topic", "partition", "s", "machine", "cpu", "ram"])
+
+    return step_fn
+
+
+def grace_means(rows: DataFrame, size: int, step: int, grace: int) -> DataFrame:
+    """Closed grace windows per topic partition, machine and window, with the
+    record envelope stamped with the window start."""
+    ship_package(rows.sparkSession)
+    out = rows.groupBy("topic", "partition").applyInPandasWithState(
+        grace_function(size, step, grace), GRACE_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    typed = out.select("topic", "partition", F.timestamp_millis("s").alias("window_start"), "machine", "cpu", "ram")
+    return typed.select("*", *result_envelope(F.col("window_start")))
+
+
+# ---------------------------------------------------------------- refire
+
+def refire_function(size: int, bound: int, lateness: int):
+    """State function of the refire contract for one topic partition.
+
+    Per window: ``[cpu_units, ram_units, n, next_revision, fired]``.  A
+    window fires its on-time mean (revision 0) as soon as the clock reaches
+    ``end + bound``; every later admitted row emits the next revision at
+    once; the window is evicted at ``end + bound + lateness``.
+    """
+
+    def step_fn(key, pdfs, state: GroupState):
+        st = _load(state, {"clock": None, "last": None, "win": {}})
+        rows, ended = _batch(pdfs, st["last"])
+        wins = st["win"]
+        clock = st["clock"]
+        out = []
+        pending = [(int(k.split("|", 1)[0]) + size, k) for k, w in wins.items() if not w[4]]
+        heapq.heapify(pending)
+
+        def fire_until(limit):
+            while pending and (limit is None or pending[0][0] + bound <= limit):
+                end, k = heapq.heappop(pending)
+                w = wins[k]
+                if not w[4] and w[2] > 0:
+                    out.append((k.split("|", 1)[1], end - 1, 0, w[0], w[1], w[2]))
+                    w[3], w[4] = 1, True
+
+        def evict(limit):
+            for k in [k for k in wins if int(k.split("|", 1)[0]) + size + bound + lateness <= limit]:
+                wins.pop(k)
+
+        for off, t, machine, cpu, ram in zip(rows["offset"], rows["t"], rows["machine"], rows["cpu"], rows["ram"]):
+            t = int(t)
+            s = t - t % size
+            end = s + size
+            k = f"{s}|{machine}"
+            if clock is None or clock < end + bound:
+                w = wins.get(k)
+                if w is None:
+                    wins[k] = [_units(cpu), _units(ram), 1, 0, False]
+                    heapq.heappush(pending, (end, k))
+                else:
+                    w[0] += _units(cpu)
+                    w[1] += _units(ram)
+                    w[2] += 1
+            elif clock < end + bound + lateness:
+                w = wins.setdefault(k, [0, 0, 0, 0, True])
+                w[0] += _units(cpu)
+                w[1] += _units(ram)
+                w[2] += 1
+                w[4] = True
+                out.append((machine, end - 1, w[3], w[0], w[1], w[2]))
+                w[3] += 1
+            st["last"] = int(off)
+            if clock is None or t > clock:
+                clock = t
+                fire_until(clock)
+                evict(clock)
+        if ended:
+            fire_until(None)
+            wins.clear()
+        st["clock"] = clock
+        state.update((json.dumps(st),))
+        if out:
+            yield pd.DataFrame(
+                [(key[0], key[1], m, ts, rev, _mean(cu, n), _mean(ru, n)) for m, ts, rev, cu, ru, n in out],
+                columns=["topic", "partition", "machine", "ts_ms", "revision", "cpu", "ram"],
+            )
+
+    return step_fn
+
+
+def refire_means(rows: DataFrame, size: int, bound: int, lateness: int) -> DataFrame:
+    """Every refire result per topic partition and machine, with the record
+    envelope carrying the window start and revision as headers."""
+    ship_package(rows.sparkSession)
+    out = rows.groupBy("topic", "partition").applyInPandasWithState(
+        refire_function(size, bound, lateness), REFIRE_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    start = F.timestamp_millis(F.col("ts_ms") - F.lit(size - 1))
+    return out.select(
+        "topic", "partition", "machine", F.timestamp_millis("ts_ms").alias("ts"), "revision", "cpu", "ram",
+        *result_envelope(start, F.col("revision")),
+    )

@@ -1,0 +1,19 @@
+"""Replaying an archived log into a checkpointed Parquet table.
+
+The log's files are read as a stream with an explicit schema, copies of a
+``(partition, offset)`` are removed by the streaming ``dropDuplicates``
+(whose state store remembers written keys across batches and restarts),
+and the rows are appended by the file sink, which commits each batch
+exactly once.  Replaying the same files again after a stop adds nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+LOG_KEY = ["partition", "offset"]
+
+
+def replayed(log_stream: DataFrame) -> DataFrame:
+    """The log stream with copies removed; every column kept, nulls included."""
+    return log_stream.dropDuplicates(LOG_KEY)

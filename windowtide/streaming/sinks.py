@@ -1,0 +1,63 @@
+"""Stream outputs: topic record envelopes, exactly-once Parquet sinks and
+run helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from windowtide.functions.codec import encode_json_key, encode_payload
+
+
+def result_envelope(window_start: Column, revision: Column | None = None) -> list[Column]:
+    """``key, value, timestamp, headers`` of a window result as a topic record.
+
+    Spark's Kafka sink takes no timestamp column of ours, so the window start
+    and revision also travel as headers; consumers deduplicate on
+    ``(key, window_start, revision)`` because delivery is at least once.
+    """
+    rev = revision if revision is not None else F.lit(0)
+    headers = F.array(
+        F.struct(F.lit("window_start").alias("key"), F.unix_millis(window_start).cast("string").cast("binary").alias("value")),
+        F.struct(F.lit("revision").alias("key"), rev.cast("string").cast("binary").alias("value")),
+    )
+    return [
+        encode_json_key("machine").alias("key"),
+        encode_payload("cpu", "ram").alias("value"),
+        window_start.alias("timestamp"),
+        headers.alias("headers"),
+    ]
+
+
+def kafka_sink_options(servers: str, topic: str, checkpoint: str) -> dict[str, str]:
+    """Options of Spark's Kafka sink (at-least-once; see :func:`result_envelope`)."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
+
+
+def start_parquet(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                  processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table with exactly-once commits.
+
+    The file sink records every committed batch in its metadata log, so a
+    batch retried after a failure or restart is never visible twice, and the
+    checkpoint keeps offsets and operator state across restarts.
+    """
+    writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.outputMode("append").start()
+
+
+def run_to_end(query: StreamingQuery, timeout_s: float = 1800.0) -> None:
+    """Wait for an ``availableNow`` query to drain its input; stop it on timeout."""
+    finished = query.awaitTermination(timeout_s)
+    if not finished:
+        query.stop()
+        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
+    if query.exception() is not None:
+        raise query.exception()
