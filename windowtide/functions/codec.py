@@ -21,7 +21,7 @@ single-quoted, array, missing or null fields, booleans and NaN are invalid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windowtide.functions.decimals import MEASURE_TYPE
@@ -55,47 +55,93 @@ def decode_json_key(key: Column | str) -> Column:
     return F.when(is_string, F.try_variant_get(doc, "$", "string"))
 
 
-def _measure(doc: Column, name: str) -> tuple[Column, Column]:
-    """(decoded decimal or null, problem text or null) for one payload field."""
-    field = F.try_variant_get(doc, f"$.{name}", "variant")
-    kind = F.schema_of_variant(field)
-    text = F.try_variant_get(field, "$", "string")
+def _measure_problem(name: str, field: Column, kind: Column, text: Column, value: Column) -> Column:
     numeric = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
     textual = (kind == F.lit("STRING")) & text.rlike(PLAIN_NUMBER)
-    value = text.try_cast(MEASURE_TYPE)
-    problem = (
+    return (
         F.when(field.isNull() | (kind == F.lit("VOID")), F.lit(f"missing {name}"))
         .when(~(numeric | textual), F.lit(f"{name} not a number"))
         .when(value.isNull(), F.lit(f"{name} out of range"))
     )
-    return F.when(problem.isNull(), value), problem
 
 
-def _payload_parts(value: Column | str):
-    text = _col(value).cast("string")
-    doc = F.try_parse_json(text)
-    shape = (
+def _shape_problem(text: Column, doc: Column) -> Column:
+    return (
         F.when(text.isNull(), F.lit("null payload"))
         .when(doc.isNull(), F.lit("malformed payload"))
         .when(~text.rlike(f"(?s)^{_WS}\\{{.*\\}}{_WS}$"), F.lit("payload not an object"))
     )
-    parts = {name: _measure(doc, name) for name in MEASURES}
-    problem = F.coalesce(shape, *(parts[name][1] for name in MEASURES))
-    return parts, problem
+
+
+def with_payload(df: DataFrame, value: str = "value", cpu: str = "cpu", ram: str = "ram",
+                 problem: str = "value_problem") -> DataFrame:
+    """Decode the JSON payload column ``value`` of ``df``.
+
+    Adds ``cpu`` and ``ram`` (``DECIMAL(38,18)``, both null when invalid)
+    and ``problem`` (the first failed check, null when valid).  The payload
+    is parsed once: every step is its own projection over the parsed
+    variant, and Catalyst keeps a non-cheap expression that is used several
+    times in its own projection instead of inlining it into each use.
+    """
+    tmp = {m: {k: f"_{m}_{k}" for k in ("field", "kind", "text", "dec")} for m in MEASURES}
+    df = df.withColumn("_ptext", F.col(value).cast("string"))
+    df = df.withColumn("_pdoc", F.try_parse_json("_ptext"))
+    df = df.select("*", *[F.try_variant_get("_pdoc", f"$.{m}", "variant").alias(tmp[m]["field"]) for m in MEASURES])
+    df = df.select("*", *[c for m in MEASURES for c in (
+        F.schema_of_variant(tmp[m]["field"]).alias(tmp[m]["kind"]),
+        F.try_variant_get(tmp[m]["field"], "$", "string").alias(tmp[m]["text"]),
+    )])
+    df = df.select("*", *[F.col(tmp[m]["text"]).try_cast(MEASURE_TYPE).alias(tmp[m]["dec"]) for m in MEASURES])
+    problems = [_shape_problem(F.col("_ptext"), F.col("_pdoc"))] + [
+        _measure_problem(m, *(F.col(tmp[m][k]) for k in ("field", "kind", "text", "dec"))) for m in MEASURES
+    ]
+    df = df.withColumn(problem, F.coalesce(*problems))
+    ok = F.col(problem).isNull()
+    df = df.withColumn(cpu, F.when(ok, F.col(tmp["cpu"]["dec"]))).withColumn(ram, F.when(ok, F.col(tmp["ram"]["dec"])))
+    return df.drop("_ptext", "_pdoc", *[c for m in MEASURES for c in tmp[m].values()])
+
+
+def with_json_key(df: DataFrame, key: str = "key", machine: str = "machine", when: Column | None = None) -> DataFrame:
+    """Decode a JSON-quoted key column once; ``when`` limits the parse to
+    the rows that need it."""
+    text = F.col(key).cast("string")
+    doc = F.try_parse_json(text)
+    df = df.withColumn("_kdoc", doc if when is None else F.when(when, doc))
+    is_string = (F.schema_of_variant("_kdoc") == F.lit("STRING")) & text.rlike(f'(?s)^{_WS}".*"{_WS}$')
+    return df.withColumn(machine, F.when(is_string, F.try_variant_get("_kdoc", "$", "string"))).drop("_kdoc")
+
+
+def _payload_columns(value: Column) -> tuple[dict, Column]:
+    text = value.cast("string")
+    doc = F.try_parse_json(text)
+    parts, problems = {}, [_shape_problem(text, doc)]
+    for m in MEASURES:
+        field = F.try_variant_get(doc, f"$.{m}", "variant")
+        kind = F.schema_of_variant(field)
+        mtext = F.try_variant_get(field, "$", "string")
+        dec = mtext.try_cast(MEASURE_TYPE)
+        parts[m] = dec
+        problems.append(_measure_problem(m, field, kind, mtext, dec))
+    return parts, F.coalesce(*problems)
 
 
 def payload_problem(value: Column | str) -> Column:
-    """Short text naming the first failed payload check, null when valid."""
-    return _payload_parts(value)[1]
+    """Short text naming the first failed payload check, null when valid.
+
+    A single-column form; for whole tables prefer :func:`with_payload`,
+    which parses each payload once.
+    """
+    return _payload_columns(_col(value))[1]
 
 
 def decode_payload(value: Column | str) -> Column:
-    """``struct<cpu DECIMAL(38,18), ram DECIMAL(38,18)>``; both null when invalid."""
-    parts, problem = _payload_parts(value)
+    """``struct<cpu DECIMAL(38,18), ram DECIMAL(38,18)>``; both null when invalid.
+
+    A single-column form; for whole tables prefer :func:`with_payload`.
+    """
+    parts, problem = _payload_columns(_col(value))
     ok = problem.isNull()
-    return F.struct(
-        *(F.when(ok, parts[name][0]).alias(name) for name in MEASURES)
-    )
+    return F.struct(*(F.when(ok, parts[m]).alias(m) for m in MEASURES))
 
 
 def _compact_number(d: Column) -> Column:
