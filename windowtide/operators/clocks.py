@@ -51,14 +51,13 @@ def with_clock(log: DataFrame, clock_by: Sequence[str] = ("partition",),
     order_by = list(order_by)
     offset = order_by[0]
     bucket = "_bucket"
-    rows = log.withColumn(bucket, floor_to(offset, bucket_width))
-    rows = rows.repartition(*[F.col(c) for c in clock_by], F.col(bucket))
+    bucketed = log.withColumn(bucket, floor_to(offset, bucket_width))
+    rows = bucketed.repartition(*[F.col(c) for c in clock_by], F.col(bucket))
     if dedupe:
         # Copies are equal in every column: a keys-only aggregate that the
         # (clock, bucket) partitioning already satisfies.
         rows = rows.distinct()
 
-    base = rows
     in_bucket = Window.partitionBy(*clock_by, bucket).orderBy(*order_by)
     rows = rows.withColumn(
         "_run_incl", F.max(t).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -66,7 +65,9 @@ def with_clock(log: DataFrame, clock_by: Sequence[str] = ("partition",),
         "_run_excl", F.max(t).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
     )
 
-    bucket_max = base.groupBy(*clock_by, bucket).agg(F.max(t).alias("_bmax"))
+    # Maxima per bucket straight from the input: partial aggregation leaves
+    # one row per (task, bucket) to shuffle, and copies do not change a max.
+    bucket_max = bucketed.groupBy(*clock_by, bucket).agg(F.max(t).alias("_bmax"))
     across = Window.partitionBy(*clock_by).orderBy(bucket)
     prefix = bucket_max.select(
         *clock_by,
