@@ -18,6 +18,8 @@ CASES = [
     (late_data.lateness_by_partition_hour, late_data.LATENESS_BY_PARTITION_HOUR_SQL),
     (late_data.refire_means_backfill, late_data.REFIRE_MEANS_BACKFILL_SQL),
     (late_data.refire_revision_summary, late_data.REFIRE_REVISION_SUMMARY_SQL),
+    (late_data.late_share_per_machine, late_data.LATE_SHARE_PER_MACHINE_SQL),
+    (late_data.disorder_by_partition_hour, late_data.DISORDER_BY_PARTITION_HOUR_SQL),
 ]
 
 

@@ -38,6 +38,7 @@ from windowtide.plans.settings import (
     GRACE_MS,
     OUT_OF_ORDER_BOUND_MS,
     PARTITION_IDLE_MS,
+    WATERMARK_DELAY_MS,
     WATERMARK_TICK_MS,
     WINDOW_SIZE_MS,
     WINDOW_STEP_MS,
@@ -137,6 +138,32 @@ def lateness_by_partition_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("partition", from_epoch_ms("_h").alias("hour"), ON_TIME, LATE, DROPPED)
 
 
+def late_share_per_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine: rows on time, late and dropped under the refire contract,
+    to find machines whose clocks or links deliver out of order."""
+    return labelled_log(spark, data_dir).groupBy("machine").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.when(F.col("status") == F.lit(s), 1)).alias(s) for s in (ON_TIME, LATE, DROPPED)],
+    )
+
+
+def disorder_by_partition_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition and UTC hour of event time: how far rows trail their
+    partition's clock on arrival (``clock before the row - t``), to size
+    grace periods, bounds and watermark delays from observed disorder."""
+    rows = clocked_log(spark, data_dir)
+    behind = F.greatest(F.coalesce(F.col("prior_clock") - F.col("t"), F.lit(0)), F.lit(0))
+    out = rows.withColumn("_h", floor_to("t", HOUR_MS)).withColumn("_b", behind).groupBy("partition", "_h").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_b") > 0, 1)).alias("behind_rows"),
+        F.count(F.when(F.col("_b") >= GRACE_MS, 1)).alias("behind_grace"),
+        F.count(F.when(F.col("_b") >= WATERMARK_DELAY_MS, 1)).alias("behind_watermark"),
+        F.max("_b").alias("max_behind_ms"),
+    )
+    return out.select("partition", from_epoch_ms("_h").alias("hour"), "rows", "behind_rows", "behind_grace",
+                      "behind_watermark", "max_behind_ms")
+
+
 def idle_aware_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined watermark over all partitions every 100 ms of arrival time,
     ignoring partitions silent for 3 s."""
@@ -255,3 +282,21 @@ FROM fl
 JOIN res a ON a."partition" = fl."partition" AND a.machine = fl.machine AND a.s = fl.s AND a.revision = 0
 JOIN res b ON b."partition" = fl."partition" AND b.machine = fl.machine AND b.s = fl.s AND b.revision = fl.top
 """
+
+LATE_SHARE_PER_MACHINE_SQL = _LABELLED + """
+SELECT machine, count(*) AS "rows",
+       count(*) FILTER (WHERE status = 'on_time') AS on_time,
+       count(*) FILTER (WHERE status = 'late') AS late,
+       count(*) FILTER (WHERE status = 'dropped') AS dropped
+FROM lab GROUP BY machine
+"""
+
+DISORDER_BY_PARTITION_HOUR_SQL = _CLOCKED + f"""
+, b AS (SELECT *, greatest(coalesce(prior_clock - t, 0), 0) AS behind FROM k)
+SELECT "partition", {_ts(_f('t', HOUR_MS))} AS hour, count(*) AS "rows",
+       count(*) FILTER (WHERE behind > 0) AS behind_rows,
+       count(*) FILTER (WHERE behind >= {GRACE_MS}) AS behind_grace,
+       count(*) FILTER (WHERE behind >= {WATERMARK_DELAY_MS}) AS behind_watermark,
+       max(behind) AS max_behind_ms
+FROM b GROUP BY "partition", hour
+"""
