@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowtide.functions.times import epoch_ms, floor_to, from_epoch_ms
-from windowtide.operators.clocks import DEFAULT_BUCKET_WIDTH, with_clock
+from windowtide.operators.clocks import with_clock
+from windowtide.sources.sinks import checkpoint_root
+
+# Ticks per bucket of the running maxima over ticks (about 27 minutes at 100 ms).
+TICKS_PER_BUCKET = 1 << 14
 
 
 def running_watermark(clocked: DataFrame, bound: int) -> DataFrame:
@@ -36,44 +40,47 @@ def _ceil_to(ms, unit: int):
 
 def idle_aware_watermark(spark: SparkSession, rows: DataFrame, bound: int, idle: int, tick: int,
                          clock_by: str = "partition", arrival: str = "arrival", t: str = "t",
-                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                         bucket_width: int = TICKS_PER_BUCKET) -> DataFrame:
     """``tick, watermark, active`` for every tick from the first one with a
     combined value to the tick of the last arrival.
 
     ``rows`` are counted rows carrying ``clock_by``, ``arrival`` (timestamp)
-    and ``t`` (epoch ms).
+    and ``t`` (epoch ms).  ``bucket_width`` is in ticks: the running maxima
+    over ticks run in parallel over buckets of that many ticks.
     """
     if idle % tick:
         raise ValueError("the idle timeout must be a whole number of ticks")
     at = rows.select(clock_by, _ceil_to(epoch_ms(arrival), tick).alias("T"), F.col(t).alias("_t"))
     # Greatest event time per partition and arrival tick (partial aggregate).
-    arrived = at.groupBy(clock_by, "T").agg(F.max("_t").alias("a"))
+    # Both this table and the per-tick table below are read twice (the
+    # clocks' two passes), so they are checkpointed to the shared folder
+    # once instead of being recomputed from the log.
+    checkpoint_root(spark)
+    arrived = at.groupBy(clock_by, "T").agg(F.max("_t").alias("a")).checkpoint()
     bounds = arrived.agg(F.min("T").alias("lo"), F.max("T").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         schema = "tick timestamp, watermark timestamp, active int"
         return spark.createDataFrame([], schema)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
 
-    # A partition is active at every tick within ``idle`` after one of its arrival ticks.
-    active = (
-        arrived.select(clock_by, F.explode(F.sequence("T", F.col("T") + F.lit(idle - tick), F.lit(tick))).alias("T"))
-        .where(F.col("T") <= F.lit(hi))
-        .distinct()
-        .select(clock_by, "T", F.lit(None).cast("bigint").alias("a"), F.lit(1).alias("probe"))
-    )
-    events = arrived.select(clock_by, "T", "a", F.lit(0).alias("probe"))
-    # Arrivals of a tick sort before that tick's probe, so a probe sees them.
-    own = with_clock(
-        events.unionByName(active), clock_by=[clock_by], order_by=["T", "probe"], dedupe=False,
-        t="a", bucket_width=bucket_width * tick,
-    ).where(F.col("probe") == 1)
+    # Own watermark at each arrival tick: running maximum in arrival order.
+    own_at = with_clock(arrived, clock_by=[clock_by], order_by=["T"], dedupe=False, t="a",
+                        bucket_width=bucket_width * tick)
+    # A partition is active at every tick T within ``idle`` after one of its
+    # arrival ticks; its latest arrival tick up to T lies in that span and
+    # carries the greatest clock, so a grouped max gives its own watermark.
+    probes = own_at.select(
+        clock_by, "clock",
+        F.explode(F.sequence("T", F.col("T") + F.lit(idle - tick), F.lit(tick))).alias("T"),
+    ).where(F.col("T") <= F.lit(hi))
+    own = probes.groupBy(clock_by, "T").agg(F.max("clock").alias("clock"))
     combined = own.groupBy("T").agg(
         F.min(F.col("clock") - F.lit(bound + 1)).alias("c"), F.count(F.lit(1)).alias("active")
     )
     ticks = spark.range(lo, hi + 1, tick).select(F.col("id").alias("T"))
     per_tick = ticks.join(combined, "T", "left").select(
         "T", "c", F.coalesce("active", F.lit(0)).cast("int").alias("active")
-    )
+    ).checkpoint()
     rising = with_clock(
         per_tick, clock_by=[], order_by=["T"], dedupe=False, t="c", bucket_width=bucket_width * tick,
     )
