@@ -100,3 +100,14 @@ def test_keys_and_payloads_round_trip(spark):
     back = decode_records(enc).select("machine", "cpu", "ram", "problem").collect()
     assert [(r.machine, r.cpu, r.ram, r.problem) for r in back] == [(*r, None) for r in rows]
     assert enc.collect()[0].value == b'{"cpu":42.5,"ram":-0.000000000000000001}'
+
+
+def test_strict_mode_fails_on_invalid_records(spark, sf0001):
+    from windowtide.operators.records import require_valid
+    from windowtide.sources.tables import read_table
+
+    decoded = decode_records(read_table(spark, sf0001, "metric_records"))
+    ok = require_valid(decoded.where(F.col("problem").isNull()))
+    assert ok.count() == decoded.where(F.col("problem").isNull()).count()
+    with pytest.raises(Exception, match="invalid record"):
+        require_valid(decoded).collect()

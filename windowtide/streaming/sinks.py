@@ -35,6 +35,19 @@ def kafka_sink_options(servers: str, topic: str, checkpoint: str) -> dict[str, s
     return {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
 
 
+def start_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str,
+                available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Append result records (``key, value, headers``) to a topic with
+    Spark's Kafka sink (needs the Kafka connector on the classpath)."""
+    writer = stream.select("key", "value", "headers").writeStream.format("kafka").options(
+        **kafka_sink_options(servers, topic, checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.outputMode("append").start()
+
+
 def start_parquet(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                   processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table with exactly-once commits.
