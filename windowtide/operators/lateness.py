@@ -172,7 +172,8 @@ def refire_summary(labelled: DataFrame, size: int, group: Sequence[str] = ("part
     on_time = F.col("status") == F.lit(ON_TIME)
     late = F.col("status") == F.lit(LATE)
     admitted = F.col("status") != F.lit(DROPPED)
-    order = F.struct(*order_by)
+    # A single order column keeps the aggregate hash-based; several need a struct.
+    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
     sums = labelled.where(admitted).groupBy(*group, "s").agg(
         F.count(F.when(on_time, 1)).alias("_n_on"),
         F.sum(F.when(on_time, F.col(measure))).cast(MEASURE_TYPE).alias("_on"),
