@@ -53,9 +53,15 @@ from windowtide.sources.tables import read_table
 LOG_COLUMNS = ("partition", "offset", "ts", "machine", "cpu", "ram")
 
 
-def clocked_log(spark: SparkSession, data_dir: str, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+# Session setting overriding the offsets per clock bucket (see operators.clocks).
+BUCKET_WIDTH_CONF = "windowtide.clock.bucketOffsets"
+
+
+def clocked_log(spark: SparkSession, data_dir: str, bucket_width: int | None = None,
                 columns=LOG_COLUMNS) -> DataFrame:
     """Counted log rows with their partition's ``clock``, ``prior_clock`` and ``final_clock``."""
+    if bucket_width is None:
+        bucket_width = int(spark.conf.get(BUCKET_WIDTH_CONF, str(DEFAULT_BUCKET_WIDTH)))
     rows = usable(read_table(spark, data_dir, "sample_log").select(*columns))
     return with_clock(rows, clock_by=["partition"], order_by=["offset"], bucket_width=bucket_width)
 
