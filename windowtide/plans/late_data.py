@@ -181,24 +181,76 @@ def idle_aware_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB): the same rules with a plain running maximum per
 # partition, a join for the on-time totals and a row number per late row.
 
-_CLOCKED = f"""
-WITH c AS ({COUNTED_LOG}),
+def clocked_sql(source: str, clock: str) -> str:
+    """Rows of ``source`` with ``clock``, ``prior_clock`` and ``final_clock``
+    per clock set ``clock`` (a column list), in offset order."""
+    return f"""
+WITH c AS ({source}),
 k AS (SELECT *,
-        max(t) OVER (PARTITION BY "partition" ORDER BY "offset"
+        max(t) OVER (PARTITION BY {clock} ORDER BY "offset"
                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS clock,
-        max(t) OVER (PARTITION BY "partition" ORDER BY "offset"
+        max(t) OVER (PARTITION BY {clock} ORDER BY "offset"
                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_clock,
-        max(t) OVER (PARTITION BY "partition") AS final_clock
+        max(t) OVER (PARTITION BY {clock}) AS final_clock
       FROM c)
 """
 
+
 _G = WINDOW_SIZE_MS + GRACE_MS
 _FAN = WINDOW_SIZE_MS // WINDOW_STEP_MS
-_GRACE_ROWS = _CLOCKED + f""",
+
+
+def grace_rows_sql(source: str, clock: str) -> str:
+    return clocked_sql(source, clock) + f""",
 w AS (SELECT k.*, {_f('t', WINDOW_STEP_MS)} - j * {WINDOW_STEP_MS} AS s FROM k, range(0, {_FAN}) r(j)),
 g AS (SELECT *, clock < s + {_G} AS entered, final_clock >= s + {_G} AS closed FROM w WHERE s >= 0)
 """
 
+
+def grace_sums_sql(source: str, clock: str, group: str) -> str:
+    return grace_rows_sql(source, clock) + f""",
+m AS (SELECT {group}, s, sum(cpu) AS cs, sum(ram) AS rs, count(*) AS n, bool_or(closed) AS closed
+      FROM g WHERE entered GROUP BY {group}, s)
+"""
+
+
+def labelled_sql(source: str, clock: str) -> str:
+    end = f"(s + {WINDOW_SIZE_MS})"
+    return clocked_sql(source, clock) + f""",
+l AS (SELECT *, {_f('t', WINDOW_SIZE_MS)} AS s FROM k),
+lab AS (SELECT *, CASE WHEN prior_clock IS NULL OR prior_clock < {end} + {OUT_OF_ORDER_BOUND_MS} THEN 'on_time'
+                       WHEN prior_clock < {end} + {OUT_OF_ORDER_BOUND_MS + ALLOWED_LATENESS_MS} THEN 'late'
+                       ELSE 'dropped' END AS status FROM l)
+"""
+
+
+def revisions_sql(source: str, clock: str, group: str) -> str:
+    """Every refire result per ``group`` (a column list) and window, as ``res``."""
+    using = f"{group}, s"
+    return labelled_sql(source, clock) + f""",
+ont AS (SELECT {group}, s, sum(cpu) AS cs, sum(ram) AS rs, count(*) AS n
+        FROM lab WHERE status = 'on_time' GROUP BY {group}, s),
+lt AS (SELECT {group}, s, "offset", cpu,
+              row_number() OVER (PARTITION BY {using} ORDER BY "offset") AS j,
+              sum(cpu) OVER (PARTITION BY {using} ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS lc,
+              sum(ram) OVER (PARTITION BY {using} ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS lr
+       FROM lab WHERE status = 'late'),
+res AS (SELECT {group}, s, 0 AS revision, cs, rs, n FROM ont
+        UNION ALL
+        SELECT {", ".join("lt." + c.strip() for c in group.split(","))}, lt.s,
+               j - 1 + CASE WHEN ont.n IS NULL THEN 0 ELSE 1 END,
+               coalesce(ont.cs, 0) + lc, coalesce(ont.rs, 0) + lr, coalesce(ont.n, 0) + j
+        FROM lt LEFT JOIN ont USING ({using}))
+"""
+
+
+_P = '"partition"'
+_CLOCKED = clocked_sql(COUNTED_LOG, _P)
+_GRACE_ROWS = grace_rows_sql(COUNTED_LOG, _P)
+_GRACE_SUMS = grace_sums_sql(COUNTED_LOG, _P, f"{_P}, machine")
+_LABELLED = labelled_sql(COUNTED_LOG, _P)
+_REVISIONS = revisions_sql(COUNTED_LOG, _P, f"{_P}, machine")
+
 RUNNING_WATERMARK_SQL = _CLOCKED + f"""
 SELECT "partition", "offset", ts, {_ts(f'clock - {OUT_OF_ORDER_BOUND_MS + 1}')} AS watermark FROM k
 """
@@ -212,11 +264,6 @@ SELECT "partition", "offset", machine, ts, {_ts('clock')} AS clock FROM k
 WHERE NOT EXISTS (SELECT 1 FROM g WHERE g."partition" = k."partition" AND g."offset" = k."offset" AND g.entered)
 """
 
-_GRACE_SUMS = _GRACE_ROWS + """,
-m AS (SELECT "partition", machine, s, sum(cpu) AS cs, sum(ram) AS rs, count(*) AS n, bool_or(closed) AS closed
-      FROM g WHERE entered GROUP BY "partition", machine, s)
-"""
-
 GRACE_MEANS_BACKFILL_SQL = _GRACE_SUMS + f"""
 SELECT "partition", {_ts('s')} AS window_start, machine, {_m('cs', 'n')} AS cpu, {_m('rs', 'n')} AS ram
 FROM m WHERE closed
@@ -235,14 +282,6 @@ SELECT "partition", machine, {_ts('s')} AS window_start, n AS samples, ne AS ent
        {_m('ca', 'n')} AS cpu_all, CASE WHEN closed THEN {_m('cg', 'ne')} END AS cpu_grace FROM m
 """
 
-_R_END = f"(s + {WINDOW_SIZE_MS})"
-_LABELLED = _CLOCKED + f""",
-l AS (SELECT *, {_f('t', WINDOW_SIZE_MS)} AS s FROM k),
-lab AS (SELECT *, CASE WHEN prior_clock IS NULL OR prior_clock < {_R_END} + {OUT_OF_ORDER_BOUND_MS} THEN 'on_time'
-                       WHEN prior_clock < {_R_END} + {OUT_OF_ORDER_BOUND_MS + ALLOWED_LATENESS_MS} THEN 'late'
-                       ELSE 'dropped' END AS status FROM l)
-"""
-
 CLASSIFY_LATENESS_SQL = _LABELLED + """
 SELECT "partition", "offset", machine, ts, status FROM lab
 """
@@ -255,22 +294,6 @@ SELECT "partition", {_ts(_f('t', HOUR_MS))} AS hour,
 FROM lab GROUP BY "partition", hour
 """
 
-_REVISIONS = _LABELLED + """,
-ont AS (SELECT "partition", machine, s, sum(cpu) AS cs, sum(ram) AS rs, count(*) AS n
-        FROM lab WHERE status = 'on_time' GROUP BY "partition", machine, s),
-lt AS (SELECT "partition", machine, s, "offset", cpu,
-              row_number() OVER (PARTITION BY "partition", machine, s ORDER BY "offset") AS j,
-              sum(cpu) OVER (PARTITION BY "partition", machine, s ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS lc,
-              sum(ram) OVER (PARTITION BY "partition", machine, s ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS lr
-       FROM lab WHERE status = 'late'),
-res AS (SELECT "partition", machine, s, 0 AS revision, cs, rs, n FROM ont
-        UNION ALL
-        SELECT lt."partition", lt.machine, lt.s,
-               j - 1 + CASE WHEN ont.n IS NULL THEN 0 ELSE 1 END,
-               coalesce(ont.cs, 0) + lc, coalesce(ont.rs, 0) + lr, coalesce(ont.n, 0) + j
-        FROM lt LEFT JOIN ont USING ("partition", machine, s))
-"""
-
 REFIRE_MEANS_BACKFILL_SQL = _REVISIONS + f"""
 SELECT "partition", machine, {_ts(f's + {WINDOW_SIZE_MS - 1}')} AS ts, revision::INTEGER AS revision,
        {_m('cs', 'n')} AS cpu, {_m('rs', 'n')} AS ram FROM res
