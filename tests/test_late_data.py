@@ -20,6 +20,7 @@ CASES = [
     (late_data.refire_revision_summary, late_data.REFIRE_REVISION_SUMMARY_SQL),
     (late_data.late_share_per_machine, late_data.LATE_SHARE_PER_MACHINE_SQL),
     (late_data.disorder_by_partition_hour, late_data.DISORDER_BY_PARTITION_HOUR_SQL),
+    (late_data.idle_aware_watermark, late_data.IDLE_AWARE_WATERMARK_SQL),
 ]
 
 

@@ -329,3 +329,20 @@ SELECT "partition", {_ts(_f('t', HOUR_MS))} AS hour, count(*) AS "rows",
        max(behind) AS max_behind_ms
 FROM b GROUP BY "partition", hour
 """
+
+IDLE_AWARE_WATERMARK_SQL = f"""
+WITH r AS (SELECT DISTINCT "partition", "offset", epoch_ms(ts) AS t,
+                  {_f(f'epoch_ms(arrival) + {WATERMARK_TICK_MS - 1}', WATERMARK_TICK_MS)} AS a
+           FROM sample_log WHERE machine IS NOT NULL AND cpu IS NOT NULL AND ram IS NOT NULL),
+ticks AS (SELECT range AS T FROM range((SELECT min(a) FROM r), (SELECT max(a) FROM r) + 1, {WATERMARK_TICK_MS})),
+arr AS (SELECT "partition", a, max(t) AS mt FROM r GROUP BY "partition", a),
+own AS (SELECT "partition", a,
+               max(mt) OVER (PARTITION BY "partition" ORDER BY a ROWS UNBOUNDED PRECEDING) AS w FROM arr),
+act AS (SELECT ticks.T, own."partition", max(own.w) AS w
+        FROM ticks JOIN own ON own.a <= ticks.T AND own.a > ticks.T - {PARTITION_IDLE_MS}
+        GROUP BY ticks.T, own."partition"),
+comb AS (SELECT T, min(w) - {OUT_OF_ORDER_BOUND_MS + 1} AS c, count(*) AS active FROM act GROUP BY T),
+per_tick AS (SELECT ticks.T, comb.c, coalesce(comb.active, 0) AS active FROM ticks LEFT JOIN comb USING (T)),
+run AS (SELECT T, max(c) OVER (ORDER BY T ROWS UNBOUNDED PRECEDING) AS wm, active FROM per_tick)
+SELECT {_ts('T')} AS tick, {_ts('wm')} AS watermark, active::INTEGER AS active FROM run WHERE wm IS NOT NULL
+"""
