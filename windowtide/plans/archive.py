@@ -106,7 +106,7 @@ def merge_partials_into_hopping(spark: SparkSession, data_dir: str) -> DataFrame
     panes = stored_partials(spark, data_dir).withColumn("t", epoch_ms("window_start"))
     windows = merge_partials(assign_windows(panes, WINDOW_SIZE_MS, WINDOW_STEP_MS), ["machine", "s"])
     return windows.where(F.col("samples") >= 1).select(
-        from_epoch_ms("s").alias("window_start"), "machine", "samples", *means()
+        "machine", from_epoch_ms("s").alias("window_start"), "samples", *means()
     )
 
 
@@ -202,7 +202,7 @@ w AS (SELECT epoch_ms(window_start) - k * {WINDOW_STEP_MS} AS s, machine, cpu_su
       FROM p, range(0, {WINDOW_SIZE_MS // WINDOW_STEP_MS}) r(k)),
 g AS (SELECT s, machine, sum(cpu_sum) AS cs, sum(ram_sum) AS rs, sum(samples)::BIGINT AS n
       FROM w GROUP BY s, machine)
-SELECT {_ts('s')} AS window_start, machine, n AS samples, {_m('cs', 'n')} AS cpu, {_m('rs', 'n')} AS ram
+SELECT machine, {_ts('s')} AS window_start, n AS samples, {_m('cs', 'n')} AS cpu, {_m('rs', 'n')} AS ram
 FROM g WHERE n >= 1
 """
 
