@@ -1,4 +1,4 @@
-"""Builders of DuckDB SQL text for the reference queries kept beside each job.
+"""Builders of the DuckDB SQL kept beside each job as its test oracle.
 
 DuckDB divides decimals in floating point, so exact means are written in
 128-bit integer arithmetic: the sum's unscaled value ``U`` (scale 18) and
