@@ -226,3 +226,23 @@ def test_refire_stream_any_batch_split(spark, tmp_path, split, name, rows, expec
     got = _exact_stream(spark, tmp_path, batches, lambda r: refire_stream(r, 3, 0, 3), flush=True)
     out = got.select(epoch_ms("ts"), "machine", "revision", "cpu", "ram").collect()
     assert sorted(map(tuple, out)) == _revisions(expected, 10), name
+
+
+def test_four_place_means_round_once(spark):
+    # 0.000149999999999999 / 3 = 0.0000499999... : the 18-place quotient is
+    # exactly 0.00005, but the exact mean rounds down to 0.0000.
+    rows = [
+        (Decimal("0.000149999999999999"), 3, Decimal("0.0000")),
+        (Decimal("-0.000149999999999999"), 3, Decimal("0.0000")),
+        (Decimal("0.00015"), 3, Decimal("0.0001")),
+        (Decimal("-0.00015"), 3, Decimal("-0.0001")),
+        (Decimal("3.00015"), 1, Decimal("3.0002")),
+        (Decimal("5"), 3, Decimal("1.6667")),
+        (Decimal("-5"), 3, Decimal("-1.6667")),
+        (Decimal("0.000150000000000001"), 3, Decimal("0.0001")),
+        (Decimal("533"), 11, Decimal("48.4545")),
+        (Decimal("-533"), 11, Decimal("-48.4545")),
+    ]
+    df = spark.createDataFrame([(s, n) for s, n, _ in rows], "s decimal(38,18), n long")
+    got = [r.m for r in df.select(exact_mean("s", "n", 4).alias("m")).collect()]
+    assert got == [want for _, _, want in rows]
