@@ -65,7 +65,7 @@ def _telling(ids: np.ndarray, positive: np.ndarray, n1: int, n0: int, size: int,
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray, bits: int, factors: int = 4, epochs: int = 12,
-        batch: int = 64, rate: float = 0.1, decay: float = 1e-4, z: float = 4.0, least: int = 3,
+        batch: int = 64, rate: float = 0.2, decay: float = 1e-4, z: float = 4.0, least: int = 2,
         seed: int = 7) -> FactorizationMachine:
     """Fit by mini-batch AdaGrad on the logistic loss.
 

@@ -90,9 +90,10 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     )
     sizes = {r["unit"]: r["size"] for r in light.groupBy("unit").agg(F.sum("size").alias("size")).collect()}
     shard_of = smallest_capacity_cuts(sizes, shards)
-    # One text literal, split once when the plan is made, is a lookup table by unit.
-    lookup = F.split(F.lit(",".join(str(shard_of.get(u, 0)) for u in range(UNITS))), ",")
-    placed = light.withColumn("shard", F.get(lookup, F.col("unit")).cast("int"))
+    # A table of UNITS rows, made from one text.
+    listed = F.split(F.lit(",".join(str(shard_of.get(u, 0)) for u in range(UNITS))), ",")
+    lookup = spark.range(1).select(F.posexplode(listed).alias("unit", "shard")).select("unit", F.col("shard").cast("int"))
+    placed = light.join(F.broadcast(lookup), "unit")
     before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     # At most shards * CELLS rows.
     starts = placed.groupBy("shard", "cell").agg(F.count(F.lit(1)).alias("rows")).select(
