@@ -20,6 +20,7 @@ of ids of each document (``ids``, ``counts``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 
@@ -42,6 +43,20 @@ class FactorizationMachine:
         return _sigmoid(margin)
 
 
+    def packed(self) -> bytes:
+        """The model as bytes, a few dozen for each telling feature."""
+        out = BytesIO()
+        np.savez(out, bias=self.bias, telling=np.flatnonzero(self.place >= 0), size=len(self.place), linear=self.linear, factors=self.factors)
+        return out.getvalue()
+
+    @staticmethod
+    def unpacked(data: bytes) -> "FactorizationMachine":
+        held = np.load(BytesIO(data))
+        place = np.full(int(held["size"]), -1, np.int32)
+        place[held["telling"]] = np.arange(len(held["telling"]))
+        return FactorizationMachine(float(held["bias"]), place, held["linear"], held["factors"])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -80,8 +95,8 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, bits: int, factors: int
     n1 = int(labels.sum())
     if n1 in (0, len(labels)):
         return FactorizationMachine(bias, place, np.zeros(0), np.zeros((0, factors)))
-    ids, counts = np.concatenate(documents), np.array([len(d) for d in documents])
-    kept = _telling(ids, np.repeat(labels == 1, counts), n1, len(labels) - n1, 1 << bits, z, least)
+    counts = np.array([len(d) for d in documents])
+    kept = _telling(np.concatenate(documents), np.repeat(labels == 1, counts), n1, len(labels) - n1, 1 << bits, z, least)
     place[kept] = np.arange(len(kept))
     rows = [r[r >= 0] for r in (place[d] for d in documents)]
     linear, vectors = np.zeros(len(kept)), rng.normal(0, 0.05, (len(kept), factors))

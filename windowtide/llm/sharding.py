@@ -8,8 +8,8 @@ no unit is left over.  The order is then cut there.
 
 Units over a sixteenth of an even shard (a text with very many copies, say)
 are dealt out first, largest first, each to the emptiest shard; the greedy
-fill starts from these loads.  So one huge group costs its own shard its
-balance, not its neighbours.
+fill starts from these loads.  A unit larger than an even shard has one to
+itself, and the others share the rest evenly.
 
 Only the sizes of the units, a fixed number, reach the driver.  Everything
 else is DataFrame expressions.
@@ -45,27 +45,34 @@ def _fill(sizes: list[int], loads: list[int], capacity: int) -> list[int] | None
 
 
 def smallest_capacity_cuts(sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """The shard of each unit, given the units' sizes, in unit order.
+    """The shard of each unit, given the units' sizes.
 
-    The largest shard is as small as consecutive units on top of the heavy
-    ones allow.
+    A unit as large as an even share of what is left gets a shard to itself.
+    The largest of the other shards is as small as consecutive units on top
+    of the heavy ones allow.
     """
     total = sum(sizes.values())
     heavy = sorted((u for u, s in sizes.items() if s * shards > total * HEAVY_SHARE), key=lambda u: (-sizes[u], u))
-    loads, placed = [0] * shards, {}
+    placed: dict[int, int] = {}
+    while heavy and len(placed) < shards - 1 and sizes[heavy[0]] * (shards - len(placed)) >= total:
+        total -= sizes[heavy[0]]
+        placed[heavy.pop(0)] = len(placed)
+    alone = len(placed)
+    loads = [0] * (shards - alone)
     for unit in heavy:
-        placed[unit] = min(range(shards), key=lambda i: (loads[i], i))
-        loads[placed[unit]] += sizes[unit]
+        emptiest = loads.index(min(loads))
+        placed[unit] = alone + emptiest
+        loads[emptiest] += sizes[unit]
     rest = [u for u in sorted(sizes) if u not in placed]
     ordered = [sizes[u] for u in rest]
-    low, high = max(max(loads), -(-total // shards)), max(loads) + total
+    low, high = max(max(loads), -(-total // len(loads))), max(loads) + total
     while low < high:
         middle = (low + high) // 2
         if _fill(ordered, loads, middle) is None:
             low = middle + 1
         else:
             high = middle
-    return placed | dict(zip(rest, _fill(ordered, loads, low) or []))
+    return placed | {u: alone + i for u, i in zip(rest, _fill(ordered, loads, low) or [])}
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,6 +1,6 @@
 """Text classifiers: hashed features on the executors, a factorisation machine on a bounded sample."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -16,7 +16,7 @@ BITS = 18
 # Most labelled documents that a classifier is fitted on.
 SAMPLE = 10_000
 # Words whose features a task remembers, and the most characters of such a word.
-MOST_WORDS = 300_000
+MOST_WORDS = 100_000
 LONGEST_WORD = 40
 
 
@@ -69,8 +69,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, features: Features
           text_col: str = "text", sample: int = SAMPLE) -> FactorizationMachine:
     """Fit on the documents of at most ``sample`` rows of ``labels`` with label 0 or 1, chosen by a hash of their id.
 
-    Features are made on the executors.  What reaches the driver is bounded
-    by ``sample``.
+    Features are made where the texts are; the sample's features, which
+    ``sample`` bounds, meet in one task that fits the model.
     """
     chosen = (
         labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("_label"))
@@ -81,13 +81,21 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, features: Features
         seen = _Hashed(features.of_word)
         return pa.array([document_ids(t.as_py(), features, seen).astype(np.int32) for t in texts], pa.list_(pa.int32()))
 
-    rows = (
-        docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-        .select(id_col, "_label", F.arrow_udf(hashed, "array<int>")(text_col).alias("ids")).toArrow().sort_by([(id_col, "ascending")])
-    )
-    lists = rows["ids"].combine_chunks()
-    ids, ends = lists.flatten().to_numpy(), np.cumsum(np.diff(lists.offsets.to_numpy()))
-    return fit(np.split(ids, ends)[:-1], rows["_label"].to_numpy(), BITS)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, labels, order = [], [], []
+        for batch in batches:
+            order += batch.column(0).to_pylist()
+            labels += batch.column(1).to_pylist()
+            ids += [i.values.to_numpy() for i in batch.column(2)]
+        # In the order of the rows' hashes, however they came in.
+        rows = sorted(range(len(order)), key=order.__getitem__)
+        model = fit([ids[i] for i in rows], np.array([labels[i] for i in rows]), BITS)
+        yield pa.RecordBatch.from_pydict({"model": pa.array([model.packed()], pa.binary())})
+
+    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(
+        F.xxhash64(id_col, text_col).alias("order"), "_label", F.arrow_udf(hashed, "array<int>")(text_col).alias("ids"))
+    fitted = rows.repartition(1).mapInArrow(learn, "model binary").first()
+    return FactorizationMachine.unpacked(fitted["model"]) if fitted else fit([], np.zeros(0), BITS)
 
 
 def probability(docs: DataFrame, model: FactorizationMachine, features: Features, text_col: str = "text") -> Column:
