@@ -12,5 +12,6 @@
 ``queries``          these operators over the stored tables
 
 Operators take and return DataFrames.  Those with Python inside run it on
-Arrow batches on the executors, where this package must be installed.
+Arrow batches on the executors, which need this package: install it there or
+call :func:`windowtide.session.ship_package` first, as ``queries`` does.
 """

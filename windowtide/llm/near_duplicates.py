@@ -17,10 +17,9 @@ connected components of the links.
    ``LONG_LIST`` are not counted; all their classes stay together instead,
    which loses nothing.
 4. The components of these pairs are cells, small groups that hold every
-   candidate link.  Each cell's texts are read once and its links confirmed
-   on the full sets.  Pairs already connected need no check.  A cell too
-   large for one task is split by set size, since linked sets have similar
-   sizes, and then into pairs of blocks.
+   candidate link.  Each cell's texts are read once and all links in it are
+   found on the full sets.  A cell too large for one task is split by set
+   size, since linked sets have similar sizes, and then into pairs of blocks.
 
 Two documents of exactly the least similarity agree on fewer than 22 of 48
 coordinates with a chance of about 4 in a million; that is all that can be lost.
@@ -191,47 +190,29 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     return counted.union(merged.where(F.col("length") > LONG_LIST).select("id", "first"))
 
 
-def _similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sets are linked."""
-    part, whole = SIMILARITY
-    if min(len(a), len(b)) * whole < max(len(a), len(b)) * part:
-        return False
-    if len(a) > len(b):
-        a, b = b, a
-    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-    return common * whole >= (len(a) + len(b) - common) * part
-
-
 def confirmed_links(texts: list[str]) -> list[tuple[int, int]]:
-    """Links that connect the same ``texts`` as all their true links do.
-
-    Pairs are checked by falling agreement of their signatures, and only
-    while their texts aren't connected yet.
-    """
+    """Links that connect the same ``texts``, none of them without words, as all their true links do."""
+    part, whole = SIMILARITY
     sets = [shingles(t) for t in texts]
-    brief = np.stack([signature(s) for s in sets]).astype(np.uint8)
-    found: list[np.ndarray] = []
-    for at in range(0, len(sets), 128):
-        agreed = np.zeros((min(128, len(sets) - at), len(sets)), np.uint8)
-        for k in range(COORDINATES):
-            agreed += brief[at:at + 128, k, None] == brief[None, :, k]
-        a, b = np.nonzero(agreed >= MATCHES)
-        above = b > a + at
-        found.append(np.stack([agreed[a[above], b[above]].astype(np.int64), a[above] + at, b[above]], 1))
-    pairs = np.concatenate(found)
-    root, links = list(range(len(sets))), []
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    for _, a, b in pairs[np.argsort(-pairs[:, 0], kind="stable")].tolist():
-        x, y = top(a), top(b)
-        if x != y and _similar(sets[a], sets[b]):
-            root[max(x, y)] = min(x, y)
-            links.append((a, b))
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    # Shingles by number, one document after the other.
+    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(int(flat.max()) + 1, np.uint8)
+    group, links = np.arange(len(sets)), []
+    for i in range(len(sets) - 1):
+        own = flat[ends[i] - sizes[i]:ends[i]]
+        held[own] = 1
+        common = np.add.reduceat(held[flat[ends[i]:]], ends[i:-1] - ends[i], dtype=np.int64)
+        held[own] = 0
+        others = i + 1 + np.flatnonzero(common * whole >= (sizes[i] + sizes[i + 1:] - common) * part)
+        # One link to each group that isn't this one's.
+        groups, first = np.unique(group[others], return_index=True)
+        new = groups != group[i]
+        if new.any():
+            links += [(i, int(j)) for j in others[first[new]]]
+            joined = np.append(groups, group[i])
+            group[np.isin(group, joined)] = joined.min()
     return links
 
 

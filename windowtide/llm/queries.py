@@ -16,7 +16,8 @@ from windowtide.llm.sharding import shard_by_bytes
 from windowtide.llm.top_scores import top_scores
 from windowtide.llm.toxicity import fit_toxicity, toxicity
 from windowtide.llm.wrappers import main_text
-from windowtide.sources.tables import read_table
+from windowtide.session import ship_package
+from windowtide.sources import tables
 
 SHARDS = 16
 # Bytes of a training sequence, and the separator after each document in it.
@@ -27,6 +28,12 @@ TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table, for a job whose Python runs on the executors."""
+    ship_package(spark)
+    return tables.read_table(spark, data_dir, name)
+
+
 def held_out():
     """Whether a document's label is kept from training, for measuring: every fifth, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
