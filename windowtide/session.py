@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -13,28 +14,20 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
-    The pandas state functions of the streaming jobs run on executors and
-    import this package there.  Once per application, the package's source
-    is zipped into the shared work folder and added with ``addPyFile``;
-    where the package is installed on the executors already this is
-    harmless.
+    Jobs with Python functions import this package on the executors.  Once
+    per application its source is zipped and handed to Spark, which copies it
+    from the driver to every executor; no shared folder is needed.  Where the
+    package is installed already this is harmless.
     """
-    from windowtide.sources.sinks import work_dir
-
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = work_dir(spark, "pyfiles")
-    if "://" in folder and not folder.startswith("file:"):
-        raise RuntimeError("install the package on the executors, or ship it with --py-files")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "windowtide.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="windowtide-"), "windowtide.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(archive)
