@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.models import key_model, payload_model
-from windowtide.functions.codec import decode_payload, encode_json_key, encode_payload
+from windowtide.functions.codec import encode_json_key, encode_payload, with_json_key, with_payload
 from windowtide.operators.records import decode_records
 from windowtide.plans import records
 
@@ -81,17 +81,28 @@ ODD_PAYLOADS = [
     ('{"cpu":"1,5","ram":1}', None), ('{"cpu":true,"ram":1}', None), ('{bad', None),
     ('[{"cpu":1,"ram":1}]', None), ('{"cpu":1e25,"ram":1}', None), ('', None), (None, None),
     ("{'cpu':1,'ram':2}", None), ('{"cpu":NaN,"ram":1}', None), ('{"cpu":"NaN","ram":1}', None),
+    ('{"cpu":1.123456789012345678e1,"ram":1}', (Decimal("11.23456789012345678"), Decimal(1))),
+    ('{"cpu":1,"ram":2}}', None), ('{"cpu":1,"ram":2} {}', None), ('{"cpu":1,"ram":2},0', None), ('{"cpu":1,"ram":2}]', None),
+    (b'{"cpu":1,"ram":2,"x":"\xff"}', None), (' {"cpu":1,"ram":2}\n', (Decimal(1), Decimal(2))),
     ('{"cpu":" 1","ram":1}', None), ('true', None), ('{"cpu":{"v":1},"ram":1}', None),
 ]
 
 
 def test_payload_edge_cases(spark):
-    df = spark.createDataFrame([(None if v is None else v.encode(),) for v, _ in ODD_PAYLOADS], "value binary")
-    got = [tuple(r.p) for r in df.select(decode_payload("value").alias("p")).collect()]
+    raw = [v.encode() if isinstance(v, str) else v for v, _ in ODD_PAYLOADS]
+    df = spark.createDataFrame(list(enumerate(raw)), "i int, value binary")
+    got = [(r.cpu, r.ram) for r in with_payload(df).orderBy("i").collect()]
     for (text, want), (cpu, ram) in zip(ODD_PAYLOADS, got):
         assert ((cpu, ram) if cpu is not None else None) == want, text
 
 
+def test_key_edge_cases(spark):
+    # Made-up keys.
+    keys = {'"a"': "a", ' "a" ': "a", '"a" "b"': None, '"a",0': None, "7": None, '"\\u0041b"': "Ab", "a": None, "": None, b'"\xff"': None}
+    df = spark.createDataFrame([(i, k.encode() if isinstance(k, str) else k) for i, k in enumerate(keys)], "i int, key binary")
+    assert [r.machine for r in with_json_key(df).orderBy("i").collect()] == list(keys.values())
+
+
 def test_keys_and_payloads_round_trip(spark):
     rows = [("Ab3xZ", Decimal("42.5"), Decimal("-0.000000000000000001")), ('q"u\\o', Decimal("100"), Decimal("0"))]
     df = spark.createDataFrame(rows, "machine string, cpu decimal(38,18), ram decimal(38,18)")

@@ -10,10 +10,7 @@ from windowtide.functions.times import (
     floor_to,
 )
 from windowtide.functions.codec import (
-    decode_json_key,
     decode_raw_key,
-    decode_payload,
-    payload_problem,
     encode_json_key,
     encode_payload,
 )
@@ -26,10 +23,7 @@ __all__ = [
     "hour_of",
     "window_starts",
     "floor_to",
-    "decode_json_key",
     "decode_raw_key",
-    "decode_payload",
-    "payload_problem",
     "encode_json_key",
     "encode_payload",
 ]

@@ -45,14 +45,25 @@ def decode_raw_key(key: Column | str) -> Column:
     return _col(key).cast("string")
 
 
-def decode_json_key(key: Column | str) -> Column:
-    """Machine id of a JSON-quoted key, null when the key is not a JSON string."""
-    text = _col(key).cast("string")
-    doc = F.try_parse_json(text)
-    is_string = (F.schema_of_variant(doc) == F.lit("STRING")) & text.rlike(
-        f'(?s)^{_WS}".*"{_WS}$'
-    )
-    return F.when(is_string, F.try_variant_get(doc, "$", "string"))
+def _only_document(text: Column, parsed: Column) -> Column:
+    """The JSON document of ``text``, null unless it is valid UTF-8 and nothing else.
+
+    The parser stops after the first document, so ``text`` is parsed as the
+    first element of an array (see :func:`_in_array`) whose second and last
+    element must be the one put behind it.
+    """
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == F.lit("0")) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone & F.is_valid_utf8(text), F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def _in_array(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def _exact(name: str, payload: str, kind: str, text: str) -> Column:
+    """A measure as written: numbers with an exponent are read from the payload, as the variant holds them as doubles."""
+    written = F.from_json(payload, f"{name} decimal(38,18)")[name]
+    return F.when(F.col(kind) == F.lit("DOUBLE"), written).otherwise(F.col(text).try_cast(MEASURE_TYPE))
 
 
 def _measure_problem(name: str, field: Column, kind: Column, text: Column, value: Column) -> Column:
@@ -85,63 +96,32 @@ def with_payload(df: DataFrame, value: str = "value", cpu: str = "cpu", ram: str
     """
     tmp = {m: {k: f"_{m}_{k}" for k in ("field", "kind", "text", "dec")} for m in MEASURES}
     df = df.withColumn("_ptext", F.col(value).cast("string"))
-    df = df.withColumn("_pdoc", F.try_parse_json("_ptext"))
+    df = df.withColumn("_pall", _in_array(F.col("_ptext")))
+    df = df.withColumn("_pdoc", _only_document(F.col("_ptext"), F.col("_pall")))
     df = df.select("*", *[F.try_variant_get("_pdoc", f"$.{m}", "variant").alias(tmp[m]["field"]) for m in MEASURES])
     df = df.select("*", *[c for m in MEASURES for c in (
         F.schema_of_variant(tmp[m]["field"]).alias(tmp[m]["kind"]),
         F.try_variant_get(tmp[m]["field"], "$", "string").alias(tmp[m]["text"]),
     )])
-    df = df.select("*", *[F.col(tmp[m]["text"]).try_cast(MEASURE_TYPE).alias(tmp[m]["dec"]) for m in MEASURES])
+    df = df.select("*", *[_exact(m, "_ptext", tmp[m]["kind"], tmp[m]["text"]).alias(tmp[m]["dec"]) for m in MEASURES])
     problems = [_shape_problem(F.col("_ptext"), F.col("_pdoc"))] + [
         _measure_problem(m, *(F.col(tmp[m][k]) for k in ("field", "kind", "text", "dec"))) for m in MEASURES
     ]
     df = df.withColumn(problem, F.coalesce(*problems))
     ok = F.col(problem).isNull()
     df = df.withColumn(cpu, F.when(ok, F.col(tmp["cpu"]["dec"]))).withColumn(ram, F.when(ok, F.col(tmp["ram"]["dec"])))
-    return df.drop("_ptext", "_pdoc", *[c for m in MEASURES for c in tmp[m].values()])
+    return df.drop("_ptext", "_pall", "_pdoc", *[c for m in MEASURES for c in tmp[m].values()])
 
 
 def with_json_key(df: DataFrame, key: str = "key", machine: str = "machine", when: Column | None = None) -> DataFrame:
     """Decode a JSON-quoted key column once; ``when`` limits the parse to
     the rows that need it."""
     text = F.col(key).cast("string")
-    doc = F.try_parse_json(text)
-    df = df.withColumn("_kdoc", doc if when is None else F.when(when, doc))
+    parsed = _in_array(text)
+    df = df.withColumn("_kall", parsed if when is None else F.when(when, parsed))
+    df = df.withColumn("_kdoc", _only_document(text, F.col("_kall")))
     is_string = (F.schema_of_variant("_kdoc") == F.lit("STRING")) & text.rlike(f'(?s)^{_WS}".*"{_WS}$')
-    return df.withColumn(machine, F.when(is_string, F.try_variant_get("_kdoc", "$", "string"))).drop("_kdoc")
-
-
-def _payload_columns(value: Column) -> tuple[dict, Column]:
-    text = value.cast("string")
-    doc = F.try_parse_json(text)
-    parts, problems = {}, [_shape_problem(text, doc)]
-    for m in MEASURES:
-        field = F.try_variant_get(doc, f"$.{m}", "variant")
-        kind = F.schema_of_variant(field)
-        mtext = F.try_variant_get(field, "$", "string")
-        dec = mtext.try_cast(MEASURE_TYPE)
-        parts[m] = dec
-        problems.append(_measure_problem(m, field, kind, mtext, dec))
-    return parts, F.coalesce(*problems)
-
-
-def payload_problem(value: Column | str) -> Column:
-    """Short text naming the first failed payload check, null when valid.
-
-    A single-column form; for whole tables prefer :func:`with_payload`,
-    which parses each payload once.
-    """
-    return _payload_columns(_col(value))[1]
-
-
-def decode_payload(value: Column | str) -> Column:
-    """``struct<cpu DECIMAL(38,18), ram DECIMAL(38,18)>``; both null when invalid.
-
-    A single-column form; for whole tables prefer :func:`with_payload`.
-    """
-    parts, problem = _payload_columns(_col(value))
-    ok = problem.isNull()
-    return F.struct(*(F.when(ok, parts[m]).alias(m) for m in MEASURES))
+    return df.withColumn(machine, F.when(is_string, F.try_variant_get("_kdoc", "$", "string"))).drop("_kall", "_kdoc")
 
 
 def _compact_number(d: Column) -> Column:

@@ -66,10 +66,12 @@ def start_parquet(stream: DataFrame, path: str, checkpoint: str, available_now:
     return writer.outputMode("append").start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 1800.0) -> None:
-    """Wait for an ``availableNow`` query to drain its input; stop it on timeout."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input, however long it
+    takes; with ``timeout_s``, stop it after that time and raise an error."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:
