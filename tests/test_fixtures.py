@@ -21,11 +21,11 @@ from windowtide.operators.clocks import with_clock
 from windowtide.operators.lateness import grace_means, refire_labels, refire_revisions
 from windowtide.operators.windows import window_means
 from windowtide.sources.tables import RECORD_SCHEMA
-from windowtide.streaming.exact import end_markers, exact_input, grace_means as grace_stream
-from windowtide.streaming.exact import refire_means as refire_stream
-from windowtide.streaming.sinks import run_to_end, start_parquet
-from windowtide.streaming.sources import read_files
-from windowtide.streaming.watermark import watermark_means
+from windowtide.flows.exact import end_markers, exact_input, grace_means as grace_stream
+from windowtide.flows.exact import refire_means as refire_stream
+from windowtide.flows.sinks import run_to_end, start_parquet
+from windowtide.flows.sources import read_files
+from windowtide.flows.watermark import watermark_means
 
 G1_IN = [(10, "machine", 1), (50, "machine", 5), (20, "machine", 3), (60, "machine", 13), (1000, "watermark", 1)]
 G1_OUT = [(-10, "machine", 1), (0, "machine", 2), (10, "machine", 2), (20, "machine", 3), (30, "machine", 5),

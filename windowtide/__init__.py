@@ -17,8 +17,8 @@ Sub-packages:
 ``sources``    table readers, topic options, replay and exactly-once sinks
 ``operators``  DataFrame -> DataFrame building blocks (windows, partials,
                clocks, lateness, record validation, published results)
-``streaming``  Structured Streaming jobs for the three contracts
+``flows``      Structured Streaming jobs for the three contracts
 ``plans``      named, runnable jobs taking ``(spark, data_dir)``
 """
 
-__all__ = ["functions", "sources", "operators", "streaming", "plans"]
+__all__ = ["functions", "sources", "operators", "flows", "plans"]

@@ -35,8 +35,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from windowtide.operators.records import RECORD_KEY
 from windowtide.session import ship_package
-from windowtide.streaming.sinks import result_envelope
-from windowtide.streaming.watermark import valid_stream
+from windowtide.flows.sinks import result_envelope
+from windowtide.flows.watermark import valid_stream
 
 _EXACT = decimal.Context(prec=200)
 _SCALE = 18

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowtide.functions.codec import encode_json_key, encode_payload
-from windowtide.streaming.sources import kafka_source_options
+from windowtide.flows.sources import kafka_source_options
 
 # Producer settings of the fleet's publishers: idempotent delivery
 # acknowledged by all in-sync replicas, 16,384-byte batches, no linger.
