@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sample_log", "metric_records", "window_partials", "published_results", "events")
+TABLES = ("sample_log", "metric_records", "window_partials", "published_results", "broker_log", "events")
 
 
 def _norm(v):
@@ -21,6 +21,10 @@ def _norm(v):
         return v.normalize() if v == v else v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 

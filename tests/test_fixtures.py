@@ -21,8 +21,7 @@ from windowtide.operators.clocks import with_clock
 from windowtide.operators.lateness import grace_means, refire_labels, refire_revisions
 from windowtide.operators.windows import window_means
 from windowtide.sources.tables import RECORD_SCHEMA
-from windowtide.flows.exact import end_markers, exact_input, grace_means as grace_stream
-from windowtide.flows.exact import refire_means as refire_stream
+from windowtide.flows.contracts import grace_step, refire_step, results, start_contract
 from windowtide.flows.sinks import run_to_end, start_parquet
 from windowtide.flows.sources import read_files
 from windowtide.flows.watermark import watermark_means
@@ -187,22 +186,27 @@ def test_x4_watermark_boundaries(spark, tmp_path):
         (100, "m", Decimal(2)), (100, "x", Decimal(0))]
 
 
-def _exact_stream(spark, tmp_path, batches, builder, flush):
-    src, marks = str(tmp_path / "src"), str(tmp_path / "markers")
-    os.makedirs(marks, exist_ok=True)
+def _contract_stream(spark, tmp_path, batches, step, ended):
+    """The results of one run per batch file, all on one checkpoint."""
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
     _feed(spark, src, batches)
-    rows = exact_input(read_files(spark, src, RECORD_SCHEMA, max_files_per_trigger=1)).unionByName(
-        end_markers(read_files(spark, marks, T_MARKERS)))
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    run_to_end(start_parquet(builder(rows), out, ck))
-    if flush:
-        parts = sorted({(r[2], r[3]) for b in batches for r in b})
-        spark.createDataFrame(parts, T_MARKERS).coalesce(1).write.mode("append").parquet(marks)
-        run_to_end(start_parquet(builder(rows), out, ck))
-    return spark.read.parquet(out)
+    records = read_files(spark, src, RECORD_SCHEMA, max_files_per_trigger=1)
+    run_to_end(start_contract(records, step, table, str(tmp_path / "ck")))
+    return results(spark, table, ended)
 
 
-T_MARKERS = "topic string, partition int"
+def test_open_windows_wait_for_all_input(spark, tmp_path):
+    records = _records([(1, "a", 1), (2, "a", 3), (3, "a", 5)], 1, json_keys=True)
+    got = _contract_stream(spark, tmp_path, [[r] for r in records], refire_step(10, 5, 1), ended=True)
+    assert [(r.revision, r.cpu) for r in got.collect()] == [(0, Decimal(3))]
+
+
+def test_records_out_of_offset_order_are_set_aside(spark, tmp_path):
+    records = _records([(1, "a", 1), (2, "a", 3), (3, "a", 5)], 1, json_keys=True)
+    got = _contract_stream(spark, tmp_path, [records[:1], records[2:], records[1:2]], refire_step(10, 5, 1), ended=True)
+    assert [r.cpu for r in got.collect()] == [Decimal(3)]
+    aside = spark.read.parquet(str(tmp_path / "table" / "passed_over")).collect()
+    assert [(r.offset, r.cpu) for r in aside] == [(1, Decimal(3))]
 
 
 @pytest.mark.parametrize("split", [1, 2, 7])
@@ -213,7 +217,7 @@ T_MARKERS = "topic string, partition int"
 def test_grace_stream_any_batch_split(spark, tmp_path, split, name, rows, parts, expected):
     records = _records(rows, 10, json_keys=True, partitions=parts)
     batches = [records[i:i + split] for i in range(0, len(records), split)]
-    got = _exact_stream(spark, tmp_path, batches, lambda r: grace_stream(r, 30, 10, 30), flush=False)
+    got = _contract_stream(spark, tmp_path, batches, grace_step(30, 10, 30), ended=False)
     out = got.select(epoch_ms("window_start"), "machine", "cpu", "ram").collect()
     assert sorted(map(tuple, out)) == _means(expected, 10), name
 
@@ -223,8 +227,8 @@ def test_grace_stream_any_batch_split(spark, tmp_path, split, name, rows, parts,
 def test_refire_stream_any_batch_split(spark, tmp_path, split, name, rows, expected):
     records = _records(rows, 10, json_keys=True)
     batches = [records[i:i + split] for i in range(0, len(records), split)]
-    got = _exact_stream(spark, tmp_path, batches, lambda r: refire_stream(r, 3, 0, 3), flush=True)
-    out = got.select(epoch_ms("ts"), "machine", "revision", "cpu", "ram").collect()
+    got = _contract_stream(spark, tmp_path, batches, refire_step(3, 0, 3), ended=True)
+    out = got.select(epoch_ms("window_start") + 2, "machine", "revision", "cpu", "ram").collect()
     assert sorted(map(tuple, out)) == _revisions(expected, 10), name
 
 

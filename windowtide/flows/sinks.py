@@ -3,6 +3,8 @@ run helpers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +26,7 @@ def result_envelope(window_start: Column, revision: Column | None = None) -> lis
     )
     return [
         encode_json_key("machine").alias("key"),
-        encode_payload("cpu", "ram").alias("value"),
+        encode_payload("cpu", "ram", compact=False).alias("value"),
         window_start.alias("timestamp"),
         headers.alias("headers"),
     ]
@@ -48,6 +50,14 @@ def start_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str,
     return writer.outputMode("append").start()
 
 
+def to_topic(servers: str, topic: str) -> Callable[[DataFrame], None]:
+    """A writer of result records to a topic, for streams that deliver by batch."""
+    def deliver(found: DataFrame) -> None:
+        found.select("key", "value", "headers").write.format("kafka").options(
+            **{"kafka.bootstrap.servers": servers, "topic": topic}).save()
+    return deliver
+
+
 def start_parquet(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                   processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table with exactly-once commits.

@@ -133,11 +133,17 @@ def _compact_number(d: Column) -> Column:
     return F.regexp_replace(d.cast(MEASURE_TYPE).cast("string"), r"\.?0+$", "")
 
 
-def encode_payload(cpu: Column | str, ram: Column | str) -> Column:
-    """UTF-8 JSON ``{"cpu":..,"ram":..}`` with compact exact numbers."""
+def _full_number(d: Column) -> Column:
+    """Plain decimal text with all 18 decimals."""
+    return d.cast(MEASURE_TYPE).cast("string")
+
+
+def encode_payload(cpu: Column | str, ram: Column | str, compact: bool = True) -> Column:
+    """UTF-8 JSON ``{"cpu":..,"ram":..}`` with exact numbers, without trailing zeros if ``compact``."""
+    number = _compact_number if compact else _full_number
     return F.concat(
-        F.lit('{"cpu":'), _compact_number(_col(cpu)),
-        F.lit(',"ram":'), _compact_number(_col(ram)),
+        F.lit('{"cpu":'), number(_col(cpu)),
+        F.lit(',"ram":'), number(_col(ram)),
         F.lit("}"),
     ).cast("binary")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windowtide.flows.transactions import committed_records
 from windowtide.operators.samples import counted
 from windowtide.plans.settings import TARGET_PARTITIONS
 from windowtide.sources.tables import read_table
@@ -19,10 +20,21 @@ def publish_samples_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_committed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric topics as a committed-only reader sees them.
-
-    Stored records are all committed, so this is the record envelope as
-    stored; against a broker, :func:`windowtide.sources.topics.read_committed`
-    sets ``kafka.isolation.level=read_committed``.
-    """
-    return read_table(spark, data_dir, "metric_records")
+    """The records of a raw broker log that a committed-only reader sees:
+    no aborted ones, and none behind a transaction that is still open.  Against
+    a broker, :func:`windowtide.sources.topics.read_committed` asks for the same."""
+    records = committed_records(read_table(spark, data_dir, "broker_log"))
+    return records.select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+# Reference SQL (DuckDB): the next marker of a record's producer decides it.
+READ_COMMITTED_RECORDS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM broker_log),
+n AS (SELECT *, (SELECT arg_min(m.record_type, m."offset") FROM l m
+                 WHERE m.record_type <> 'data' AND m.topic = l.topic AND m."partition" = l."partition"
+                   AND m.producer_id = l.producer_id AND m."offset" > l."offset") AS fate
+      FROM l WHERE record_type = 'data'),
+o AS (SELECT topic, "partition", min("offset") AS stop FROM n WHERE transactional AND fate IS NULL GROUP BY ALL)
+SELECT key, value, topic, "partition", "offset", timestamp FROM n LEFT JOIN o USING (topic, "partition")
+WHERE (NOT transactional OR fate = 'commit') AND (stop IS NULL OR "offset" < stop)
+"""

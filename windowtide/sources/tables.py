@@ -1,6 +1,7 @@
 """Stored tables of the telemetry fleet.
 
 ``metric_records``     raw topic records (key, value, topic, partition, offset, timestamp)
+``broker_log``         the same as brokers store them, with producers and transaction markers
 ``sample_log``         an archived, decoded log: partition, offset, ts, machine, cpu, ram, arrival
 ``window_partials``    mergeable pane summaries written by several shards
 ``published_results``  an output topic of window means, with headers
@@ -31,6 +32,19 @@ RECORD_SCHEMA = T.StructType([
 HEADER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
 PUBLISHED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("headers", T.ArrayType(HEADER))])
 
+BROKER_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("record_type", T.StringType()),
+    T.StructField("producer_id", T.LongType()),
+    T.StructField("transactional", T.BooleanType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("arrival", T.TimestampType()),
+])
+
 LOG_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
@@ -53,6 +67,7 @@ PARTIALS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "metric_records": RECORD_SCHEMA,
+    "broker_log": BROKER_SCHEMA,
     "sample_log": LOG_SCHEMA,
     "window_partials": PARTIALS_SCHEMA,
     "published_results": PUBLISHED_SCHEMA,
