@@ -20,11 +20,12 @@ from windowtide.functions.times import epoch_ms
 from windowtide.operators.clocks import with_clock
 from windowtide.operators.lateness import grace_means, refire_labels, refire_revisions
 from windowtide.operators.windows import window_means
-from windowtide.sources.tables import RECORD_SCHEMA
+from windowtide.sources.tables import BROKER_SCHEMA, RECORD_SCHEMA
+from windowtide.flows.transactions import committed_batches
 from windowtide.flows.contracts import grace_step, refire_step, results, start_contract
 from windowtide.flows.sinks import run_to_end, start_parquet
 from windowtide.flows.sources import read_files
-from windowtide.flows.watermark import watermark_means
+from windowtide.flows.watermark import read_late_drops, start_late_drop_counter, watermark_means
 
 G1_IN = [(10, "machine", 1), (50, "machine", 5), (20, "machine", 3), (60, "machine", 13), (1000, "watermark", 1)]
 G1_OUT = [(-10, "machine", 1), (0, "machine", 2), (10, "machine", 2), (20, "machine", 3), (30, "machine", 5),
@@ -186,6 +187,29 @@ def test_x4_watermark_boundaries(spark, tmp_path):
         (100, "m", Decimal(2)), (100, "x", Decimal(0))]
 
 
+def test_late_drops_are_those_of_the_stream(spark, tmp_path):
+    records = _records([(101, "m", 1), (200, "x", 0), (102, "m", 3), (103, "m", 50)], 1, json_keys=False)
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
+    _feed(spark, src, [[r] for r in records[:3]] + [[records[3]] * 2])
+    stream = read_files(spark, src, RECORD_SCHEMA, max_files_per_trigger=1)
+    run_to_end(start_late_drop_counter(stream, 10, 10, 5, table, str(tmp_path / "ck")))
+    assert {r.machine: (r.rows, r.dropped) for r in read_late_drops(spark, table).collect()} == {"m": (3, 1), "x": (1, 0)}
+
+
+def test_committed_records_any_batch_split(spark, tmp_path):
+    # Made-up log: producer 1 commits 0, aborts 3 and leaves 6 open; producer 2 uses no transactions.
+    at = dt.datetime(2020, 1, 1)
+    log = [("t", 0, o, kind, p, tx, b"k", b"v", at, at) for o, kind, p, tx in [
+        (0, "data", 1, True), (1, "data", 2, False), (2, "commit", 1, True), (3, "data", 1, True),
+        (4, "data", 2, False), (5, "abort", 1, True), (6, "data", 1, True), (7, "data", 2, False)]]
+    for size in (1, 3, 8):
+        admit, seen = committed_batches(str(tmp_path / f"log{size}")), []
+        batches = [log[i:i + size] for i in range(0, 8, size)] + [log[2:5]]
+        for i, batch in enumerate(batches):
+            seen += [r.offset for r in admit(spark.createDataFrame(batch, BROKER_SCHEMA), i).collect()]
+        assert sorted(seen) == [0, 1, 4], size
+
+
 def _contract_stream(spark, tmp_path, batches, step, ended):
     """The results of one run per batch file, all on one checkpoint."""
     src, table = str(tmp_path / "src"), str(tmp_path / "table")
