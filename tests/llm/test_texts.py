@@ -75,6 +75,17 @@ def test_page_texts(spark):
     assert wrappers.main_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("body", [
+    "<div class='content with-sidebar'><article>{}</article></div>", "<div class='content with-sidebar'><div class=post>{}</div></div>",
+    "<article>{}</article>", "<div class='sidebar'><div class=post>{}</div></div>", "<form id=all>{}</form>"])
+def test_names_do_not_drop_an_article(body):
+    text = ("<h1>Finding things</h1><p>Words that open this made-up page</p><h2 id='related-work'>Related work</h2><p>Others did it before</p>"
+            "<section id='search'><h2 id=search>Search</h2><p>How it was searched for, at length</p></section><div class='ad'><p>Buy</p></div>")
+    html = page("t", body.format(text))
+    assert wrappers.article_text(html, wrappers.article_path(wrappers.page_wrapper(html))) == (
+        "Finding things Words that open this made-up page Related work Others did it before Search How it was searched for, at length")
+
+
 def test_wrapper_grows_by_alignment():
     one, two = (wrappers.page_wrapper(h) for h in ("<div><h1>a</h1><p>b</p></div>", "<div><h1>c</h1><ul><li>x</li><li>y</li></ul><p>d</p></div>"))
     assert str(wrappers.merged(one, two)) == "<page><div><h1>#text</h1>(<ul>(<li>#text</li>)+</ul>)?<p>#text</p></div></page>"

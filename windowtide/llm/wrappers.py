@@ -13,13 +13,17 @@ A wrapper's slots remember how much text they held, in and out of links.  The
 article is the ``<article>`` or ``<main>`` element that has text, or else the
 element into which most of the host's running text falls.  Menus, headers,
 footers, sidebars, notices, adverts, forms, comments and the like are known by
-their tags and by the words in their class, id and role, and never count.
+their tags and by whole names in their class, id and role, and don't count.
+Names can mislead, so an element with most of a page's running text always
+counts, and so do headings and sections whose id is only their anchor.
 """
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -33,13 +37,21 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 # Tags without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags whose content is never article text.
-DROPPED = frozenset("nav header footer aside form script style noscript template iframe svg canvas button select textarea "
+DROPPED = frozenset("nav header footer aside script style noscript template iframe svg canvas button select textarea "
                     "head title dialog object menu".split())
-# Words of a class, id or role that mark what isn't article text.
+# Names in a class, id or role that mark what isn't article text, alone or joined with each other ("cookie-notice").
 DROPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                           "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation "
                           "newsletter notice notices popup promo promoted promotion related replies responses search share "
                           "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Longer names that do so as a whole.
+DROPPED_NAMES = frozenset("ad-box ad-container ad-slot ad-unit ad-wrapper comment-list comments-area comments-section disqus-thread "
+                          "main-menu main-nav main-navigation nav-links newsletter-signup page-footer page-header related-articles "
+                          "related-links related-posts related-stories search-box search-form share-bar share-buttons share-links "
+                          "sidebar-left sidebar-right site-footer site-header site-nav site-navigation social-buttons social-icons "
+                          "social-links widget-area".split())
+# Elements whose id is the anchor of what they hold.
+ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 # Elements that end where the next of their kind, or one of these, begins.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
              "option": {"option"}}
@@ -49,24 +61,58 @@ NOT_IN_P = frozenset("address article aside blockquote div dl fieldset footer fo
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+")
+# The last sign of the key of an element that its names mark.
+MARKED = "!"
 
 
-def _key(tag: str, attributes: str) -> str:
-    """A tag with the words of its class, id and role, which tell a template's elements apart."""
-    marks = sorted({w for m in MARKS.findall(attributes) for w in WORDS.findall(m.lower())}) if attributes else []
-    return ".".join([tag, *marks])
+def _says_dropped(name: str) -> bool:
+    words = WORDS.findall(name)
+    return bool(words) and (DROPPED_WORDS.issuperset(words) or "-".join(words) in DROPPED_NAMES)
+
+
+@lru_cache(1 << 14)
+def _key(tag: str, attributes: str, in_article: bool) -> str:
+    """A tag with the words of its class, id and role, which tell a template's elements apart, and MARKED if it isn't article text by them."""
+    marks = [(kind.lower(), names.lower().strip("\"'")) for kind, names in MARKS.findall(attributes)]
+    words = sorted({w for _, names in marks for w in WORDS.findall(names)})
+    # Inside an article, ids are anchors.
+    telling = [names for kind, names in marks if kind != "id" or not in_article and tag not in ANCHORED]
+    marked = tag == "form" or tag not in ("html", "body", "article", "main") and any(
+        _says_dropped(name) for names in telling for name in names.split())
+    return ".".join([tag, *words]) + MARKED * marked
+
+
+def _tag(key: str) -> str:
+    return key.split(".")[0].rstrip(MARKED)
 
 
 def _is_dropped(key: str) -> bool:
-    tag, *marks = key.split(".")
-    return tag in DROPPED or (tag not in ("html", "body", "article", "main") and not DROPPED_WORDS.isdisjoint(marks))
+    return key.endswith(MARKED) or _tag(key) in DROPPED
+
 
+def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
+    """Each block of text: the keys of the elements around it, the text in plain, and how much of it is links.
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Each block of text: the keys of the elements around it, the text in plain, and how much of it is links."""
+    Marked elements with most of the page's running text lose their mark.
+    """
+    found = list(_blocks(html))
+    held: Counter[int] = Counter()
+    total = 0
+    for keys, numbers, text, linked in found:
+        if not any(_tag(k) in DROPPED for k in keys):
+            total += len(text) - linked
+            held.update({n: len(text) - linked for k, n in zip(keys, numbers) if k.endswith(MARKED)})
+    kept = {n for n, size in held.items() if 2 * size > total}
+    return [(tuple(k.rstrip(MARKED) if n in kept else k for k, n in zip(keys, numbers)) if kept else keys, text, linked)
+            for keys, numbers, text, linked in found]
+
+
+def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
+    """As :func:`blocks`, with a number for each element around the text, and all marks."""
     stack: list[str] = []
+    numbers: list[int] = []
     parts: list[str] = []
     linked = links = at = 0
 
@@ -76,7 +122,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         parts.clear()
         linked = 0
         if text:
-            yield tuple(stack), text, min(held, len(text))
+            yield tuple(stack), tuple(numbers), text, min(held, len(text))
 
     for token in TOKENS.finditer(html):
         if token.start() > at:
@@ -95,14 +141,17 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             continue
         yield from flush()
         if token[2]:
-            names = [k.split(".")[0] for k in stack]
+            names = [_tag(k) for k in stack]
             if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag):]
+                last = len(names) - 1 - names[::-1].index(tag)
+                del stack[last:], numbers[last:]
         else:
-            if stack and (tag in CLOSED_BY.get(stack[-1].split(".")[0], ()) or stack[-1].split(".")[0] == "p" and tag in NOT_IN_P):
+            if stack and (tag in CLOSED_BY.get(_tag(stack[-1]), ()) or _tag(stack[-1]) == "p" and tag in NOT_IN_P):
                 stack.pop()
+                numbers.pop()
             if tag not in VOID and not token[4].endswith("/"):
-                stack.append(_key(tag, token[4]))
+                stack.append(_key(tag, token[4], any(_tag(k) == "article" for k in stack)))
+                numbers.append(token.start())
     if at < len(html):
         parts.append(html[at:])
     yield from flush()
@@ -121,7 +170,7 @@ class Element:
 
     def __str__(self) -> str:
         inner = ("#text" if self.text else "") + "".join(map(str, self.items))
-        body = f"<{self.key}>{inner}</{self.key.split('.')[0]}>" if self.key else inner
+        body = f"<{self.key}>{inner}</{_tag(self.key)}>" if self.key else inner
         mark = {(True, True): "*", (True, False): "+", (False, True): "?"}.get((self.repeated, self.optional), "")
         return f"({body}){mark}" if mark else body
 
@@ -217,7 +266,7 @@ def article_path(wrapper: Element) -> tuple[str, ...]:
         here = path + ((element.key,) if element.key else ())
         if element.key and _is_dropped(element.key):
             return []
-        if element.key.split(".")[0] in ("article", "main") and running(element):
+        if _tag(element.key) in ("article", "main") and running(element):
             inner = [x for i in element.items for x in named(i, here)]
             return inner or [(running(element), here)]
         return [x for i in element.items for x in named(i, here)]
@@ -237,13 +286,15 @@ def article_path(wrapper: Element) -> tuple[str, ...]:
 def article_text(html: str | None, path: tuple[str, ...]) -> str:
     """The text of ``html`` inside the elements ``path``, less what is dropped; of the whole page if it has no such element."""
     inside, anywhere = [], []
-    tag = path[-1].split(".")[0] if path else ""
+    tag = _tag(path[-1]) if path else ""
     # Elements that say what they are may carry another class on each page.
     named = tag in ("article", "main")
     for keys, text, _ in blocks(html or ""):
-        if not any(map(_is_dropped, keys)):
+        # The host's pages decide about the elements down to the article.
+        found = any(_tag(k) == tag for k in keys) if named else tuple(k.rstrip(MARKED) for k in keys[:len(path)]) == path
+        if not any(map(_is_dropped, keys[len(path):] if found and not named else keys)):
             anywhere.append(text)
-            if any(k.split(".")[0] == tag for k in keys) if named else keys[:len(path)] == path:
+            if found:
                 inside.append(text)
     return " ".join(inside or anywhere)
 
