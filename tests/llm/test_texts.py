@@ -1,6 +1,7 @@
 """Secrets, page texts, BPE and the classifiers.  All texts and credentials are made up for the tests."""
 
 import base64
+import functools
 import os
 import random
 import re
@@ -86,6 +87,29 @@ def test_names_do_not_drop_an_article(body):
         "Finding things Words that open this made-up page Related work Others did it before Search How it was searched for, at length")
 
 
+def texts_of_host(pages: list[str]) -> list[str]:
+    whole = functools.reduce(wrappers.merged, map(wrappers.page_wrapper, pages))
+    return [wrappers.article_text(p, wrappers.article_path(whole)) for p in pages]
+
+
+def test_article_is_whole_without_an_article_element():
+    # Made-up pages with a menu and a legal notice that no name marks.
+    def shown(body: str) -> str:
+        return page("t", f"<div class=top><p><a href=/>Start</a> | <a href=/all>All</a></div><div class=post>{body}</div><div class=end><p>All rights reserved</div>")
+
+    def story(n: int) -> str:
+        return f"<h1><a href=/{n}>Head {n}</a></h1><p>Lead {n}</p><div class=body><p>{f'Long text {n} ' * 20}</p><p>{f'More of {n} ' * 20}</p></div>"
+
+    def listed(n: int) -> str:
+        return f"<p>Before {n}</p><ul>{''.join(f'<li>Item {i} of {n} with words</li>' for i in range(20))}</ul><p>After {n}</p>"
+
+    for body in (story, listed):
+        plain = [" ".join(re.sub("<[^>]*>", " ", body(n)).split()) for n in range(3)]
+        assert texts_of_host([shown(body(n)) for n in range(3)]) == plain
+        assert texts_of_host([f"<div class=post>{body(0)}</div>"] * 2) == plain[:1] * 2
+        assert plain[0] in texts_of_host([shown(body(0))])[0]
+
+
 def test_wrapper_grows_by_alignment():
     one, two = (wrappers.page_wrapper(h) for h in ("<div><h1>a</h1><p>b</p></div>", "<div><h1>c</h1><ul><li>x</li><li>y</li></ul><p>d</p></div>"))
     assert str(wrappers.merged(one, two)) == "<page><div><h1>#text</h1>(<ul>(<li>#text</li>)+</ul>)?<p>#text</p></div></page>"

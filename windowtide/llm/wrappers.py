@@ -9,9 +9,10 @@ that only one side has becomes optional.  Wrappers align with each other in
 the same way, so each task folds its own pages into one wrapper per host and
 only these are shuffled and folded again.  Every page takes part.
 
-A wrapper's slots remember how much text they held, in and out of links.  The
-article is the ``<article>`` or ``<main>`` element that has text, or else the
-element into which most of the host's running text falls.  Menus, headers,
+A wrapper's slots remember how much text they held, in and out of links, and
+whether it was the same on all pages.  The article is the ``<article>`` or
+``<main>`` element that has text, or else the innermost element outside of
+which the host's pages have only links and text that they share.  Menus, headers,
 footers, sidebars, notices, adverts, forms, comments and the like are known by
 their tags and by whole names in their class, id and role, and don't count.
 Names can mislead, so an element with most of a page's running text always
@@ -21,10 +22,11 @@ counts, and so do headings and sections whose id is only their anchor.
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -63,6 +65,9 @@ TOKENS = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+")
+HEADING = re.compile(r"h[1-6]\b")
+# A block with this share of its text in links is a menu; the rest are signs between them, or the page one is on.
+MOSTLY_LINKS = 0.8
 # The last sign of the key of an element that its names mark.
 MARKED = "!"
 
@@ -167,6 +172,8 @@ class Element:
     optional: bool = False
     text: int = 0  # characters in its own slots
     linked: int = 0  # of these, in links
+    pages: int = 1  # that have it
+    said: int | None = 0  # sum of its texts' checksums on each page; None if pages differ
 
     def __str__(self) -> str:
         inner = ("#text" if self.text else "") + "".join(map(str, self.items))
@@ -175,24 +182,29 @@ class Element:
         return f"({body}){mark}" if mark else body
 
     def packed(self) -> list:
-        return [self.key, self.repeated, self.optional, self.text, self.linked, [i.packed() for i in self.items]]
+        return [self.key, self.repeated, self.optional, self.text, self.linked, self.pages, self.said, [i.packed() for i in self.items]]
 
     @staticmethod
     def unpacked(row: list) -> "Element":
-        key, repeated, optional, text, linked, items = row
-        return Element(key, [Element.unpacked(i) for i in items], repeated, optional, text, linked)
+        *own, items = row
+        key, repeated, optional, text, linked, pages, said = own
+        return Element(key, [Element.unpacked(i) for i in items], repeated, optional, text, linked, pages, said)
 
 
-def merged(a: Element, b: Element) -> Element:
-    """The element that fits whatever ``a`` or ``b`` fits."""
-    return Element(a.key, folded(aligned(a.items, b.items)), a.repeated or b.repeated, a.optional or b.optional,
-                   a.text + b.text, a.linked + b.linked)
+def merged(a: Element, b: Element, beside: bool = False) -> Element:
+    """The element that fits whatever ``a`` or ``b`` fits; ``beside``: they are on the same pages, not on different ones."""
+    if beside:
+        pages, said = max(a.pages, b.pages), None if a.said is None or b.said is None else a.said + b.said
+    else:
+        pages, said = a.pages + b.pages, a.said if a.said == b.said else None
+    return Element(a.key, folded(aligned(a.items, b.items, beside)), a.repeated or b.repeated, a.optional or b.optional,
+                   a.text + b.text, a.linked + b.linked, pages, said)
 
 
-def aligned(a: list[Element], b: list[Element]) -> list[Element]:
+def aligned(a: list[Element], b: list[Element], beside: bool = False) -> list[Element]:
     """One stream that fits both: a longest common subsequence is merged, the rest becomes optional."""
     if [x.key for x in a] == [x.key for x in b]:
-        return [merged(x, y) for x, y in zip(a, b)]
+        return [merged(x, y, beside) for x, y in zip(a, b)]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in reversed(range(len(a))):
         for j in reversed(range(len(b))):
@@ -200,7 +212,7 @@ def aligned(a: list[Element], b: list[Element]) -> list[Element]:
     out, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i].key == b[j].key:
-            out.append(merged(a[i], b[j]))
+            out.append(merged(a[i], b[j], beside))
             i, j = i + 1, j + 1
             continue
         if j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
@@ -217,14 +229,14 @@ def folded(items: list[Element]) -> list[Element]:
     out: list[Element] = []
     for item in items:
         if out and out[-1].key == item.key and item.key:
-            out[-1] = merged(out[-1], item)
+            out[-1] = merged(out[-1], item, beside=True)
             out[-1].repeated = True
         elif len(out) > 2 and out[-3].key and [out[-3].key, out[-2].key] == [out[-1].key, item.key]:
-            one, two = merged(out[-3], out[-1]), merged(out[-2], item)
+            one, two = merged(out[-3], out[-1], beside=True), merged(out[-2], item, beside=True)
             out[-3:] = [Element("", [one, two], repeated=True)]
         elif len(out) > 1 and not out[-2].key and [x.key for x in out[-2].items] == [out[-1].key, item.key]:
             group = out[-2]
-            group.items = [merged(group.items[0], out[-1]), merged(group.items[1], item)]
+            group.items = [merged(group.items[0], out[-1], beside=True), merged(group.items[1], item, beside=True)]
             out.pop()
         else:
             out.append(item)
@@ -246,6 +258,7 @@ def page_wrapper(html: str) -> Element:
             path[-2].items.append(path[-1])
         path[-1].text += len(text)
         path[-1].linked += linked
+        path[-1].said += crc32(text.encode("utf-8", "replace"))
         keys = found
 
     def fold(element: Element) -> Element:
@@ -273,14 +286,44 @@ def article_path(wrapper: Element) -> tuple[str, ...]:
 
     if marked := named(wrapper, ()):
         return max(marked)[1][1:]
-    path, here = (), wrapper
-    while True:
-        inside = [x for i in here.items for x in ([i] if i.key else i.items)]
-        most = max(inside, key=running, default=None)
-        # Single paragraphs aren't an article: the largest element has to hold nearly all there is, and more elements.
-        if most is None or not most.items or running(most) < 0.7 * running(here):
-            return path
-        path, here = (*path, most.key), most
+    # Where all pages say the same, as copies or a single page do, shared text tells nothing.
+    for shared in (True, False):
+        if whole := _own_text(wrapper, wrapper.pages if shared else 0):
+            break
+    path, here = (), [wrapper]
+    while whole:
+        inside: dict[str, list[Element]] = {}
+        for item in _elements(i for h in here for i in h.items):
+            inside.setdefault(item.key, []).append(item)
+        # The element that leaves out nothing of the pages' own text; single paragraphs aren't an article.
+        holds = next((k for k, v in inside.items() if sum(_own_text(i, wrapper.pages if shared else 0) for i in v) == whole), None)
+        if holds is None or not any(i.items for i in inside[holds]):
+            break
+        path, here = (*path, holds), inside[holds]
+    return path
+
+
+def _elements(items: Iterable[Element]) -> Iterator[Element]:
+    """``items`` with the elements of groups in their place."""
+    for item in items:
+        if item.key:
+            yield item
+        else:
+            yield from _elements(item.items)
+
+
+def _own_text(element: Element, pages: int) -> int:
+    """Characters in ``element`` that aren't dropped, links, or the same on most of a host's ``pages`` (0: not known)."""
+    if element.key and _is_dropped(element.key):
+        return 0
+    own = element.text - element.linked
+    if HEADING.match(element.key) and not element.repeated:
+        own = element.text  # a headline often links to its own page
+    elif element.linked >= MOSTLY_LINKS * element.text:
+        own = 0
+    if pages > 1 and element.said is not None and 2 * element.pages > pages:
+        own = 0
+    return own + sum(_own_text(i, pages) for i in element.items)
 
 
 def article_text(html: str | None, path: tuple[str, ...]) -> str:
