@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from windowtide.llm import byte_bpe, secret_scan, toxicity, wrappers
+from windowtide.llm import byte_bpe, factorization, secret_scan, toxicity, wrappers
 
 TRICKY = [None, "", " ", "\n\n", "z" * 5000, "naïve 日本語 🙂 text", "x" * 30 + " " * 40 + "\t\r\n end", "it's 12345 -- ok?!"]
 
@@ -156,3 +156,14 @@ def test_toxicity_learns_pairs_and_stems(spark):
     assert 0 <= got[9001] == got[9002] <= 1
     constant = toxicity.fit_toxicity(docs, labels.limit(0))
     assert {r[0] for r in docs.limit(3).select(toxicity.toxicity(docs, constant)).collect()} == {0.5}
+
+
+def test_pair_tells_where_its_words_do_not():
+    rng = np.random.default_rng(1)
+    # Features 1 and 2 are each in half of the documents of either label; only whether they come together tells it.
+    held = rng.random((2000, 2)) < 0.5
+    documents = [np.unique(np.append(rng.integers(10, 18, 20), np.flatnonzero(h) + 1)) for h in held]
+    labels = (held[:, 0] == held[:, 1]).astype(int)
+    model = factorization.FactorizationMachine.unpacked(factorization.fit(documents[:1500], labels[:1500], 8).packed())
+    scores = model.scores(np.concatenate(documents[1500:]), np.array([len(d) for d in documents[1500:]]))
+    assert np.mean((scores >= 0.5) == labels[1500:]) > 0.95

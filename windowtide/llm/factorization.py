@@ -8,10 +8,11 @@ so two features can matter together though neither matters alone.  The pair
 term costs time linear in ``|F|``, by the identity
 ``2 * sum_{i<j} <v_i, v_j> = |sum_i v_i|^2 - sum_i |v_i|^2``.
 
-Features are ids below ``2 ** bits``.  Only *telling* features take part:
+Features are ids below ``2 ** bits``.  All that are in a few documents have
+factors, as a pair can tell where neither feature does alone; decay keeps the
+factors of chance pairs small.  Only *telling* features have a linear weight:
 those whose share differs between the two labels by ``z`` standard errors or
-more.  The rest could only be learned by heart, and would drown a telling word
-in a long document.
+more.  The rest could only be learned by heart.
 
 Documents are passed as one flat array of distinct feature ids and the number
 of ids of each document (``ids``, ``counts``).
@@ -27,7 +28,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Weights of the telling features; ``place`` maps a feature id to its row, or -1."""
+    """Weights of the known features; ``place`` maps a feature id to its row, or -1."""
 
     bias: float
     place: np.ndarray
@@ -35,25 +36,25 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def scores(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each document; ids that aren't telling are skipped."""
+        """The probability of label 1 for each document; ids that aren't known are skipped."""
         rows = self.place[ids]
-        told = rows >= 0
-        owner = np.repeat(np.arange(len(counts)), counts)[told]
-        margin, _, _ = _margins(self.bias, self.linear, self.factors, rows[told], owner, len(counts))
+        known = rows >= 0
+        owner = np.repeat(np.arange(len(counts)), counts)[known]
+        margin, _, _ = _margins(self.bias, self.linear, self.factors, rows[known], owner, len(counts))
         return _sigmoid(margin)
 
 
     def packed(self) -> bytes:
-        """The model as bytes, a few dozen for each telling feature."""
+        """The model as bytes, a few dozen for each known feature."""
         out = BytesIO()
-        np.savez(out, bias=self.bias, telling=np.flatnonzero(self.place >= 0), size=len(self.place), linear=self.linear, factors=self.factors)
+        np.savez(out, bias=self.bias, known=np.flatnonzero(self.place >= 0), size=len(self.place), linear=self.linear, factors=self.factors)
         return out.getvalue()
 
     @staticmethod
     def unpacked(data: bytes) -> "FactorizationMachine":
         held = np.load(BytesIO(data))
         place = np.full(int(held["size"]), -1, np.int32)
-        place[held["telling"]] = np.arange(len(held["telling"]))
+        place[held["known"]] = np.arange(len(held["known"]))
         return FactorizationMachine(float(held["bias"]), place, held["linear"], held["factors"])
 
 
@@ -81,9 +82,11 @@ def _telling(ids: np.ndarray, positive: np.ndarray, n1: int, n0: int, size: int,
 
 def fit(documents: list[np.ndarray], labels: np.ndarray, bits: int, factors: int = 4, epochs: int = 12,
         batch: int = 64, rate: float = 0.2, decay: float = 1e-4, z: float = 4.0, least: int = 2,
-        seed: int = 7) -> FactorizationMachine:
+        least_paired: int = 5, seed: int = 7) -> FactorizationMachine:
     """Fit by mini-batch AdaGrad on the logistic loss.
 
+    Telling features are in ``least`` documents or more, others in ``least_paired``.
+
     ``documents`` holds one array of distinct feature ids each.  Without
     documents of both labels the result is a constant: the share of label 1,
     kept from 0 and 1 by one imagined document of each label.
@@ -96,7 +99,10 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, bits: int, factors: int
     if n1 in (0, len(labels)):
         return FactorizationMachine(bias, place, np.zeros(0), np.zeros((0, factors)))
     counts = np.array([len(d) for d in documents])
-    kept = _telling(np.concatenate(documents), np.repeat(labels == 1, counts), n1, len(labels) - n1, 1 << bits, z, least)
+    ids = np.concatenate(documents)
+    telling = _telling(ids, np.repeat(labels == 1, counts), n1, len(labels) - n1, 1 << bits, z, least)
+    kept = np.union1d(telling, np.flatnonzero(np.bincount(ids, minlength=1 << bits) >= least_paired))
+    weighed = np.isin(kept, telling)
     place[kept] = np.arange(len(kept))
     rows = [r[r >= 0] for r in (place[d] for d in documents)]
     linear, vectors = np.zeros(len(kept)), rng.normal(0, 0.05, (len(kept), factors))
@@ -110,7 +116,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, bits: int, factors: int
             margin, sums, total = _margins(bias, linear, vectors, flat, owner, len(chosen))
             error = (_sigmoid(margin) - labels[chosen]) / len(chosen)
             pull = (error / total)[owner, None] * (sums[owner] - vectors[flat])
-            step = np.bincount(flat, error[owner], len(kept)) + decay * linear
+            step = (np.bincount(flat, error[owner], len(kept)) + decay * linear) * weighed
             steps = np.stack([np.bincount(flat, pull[:, f], len(kept)) for f in range(factors)], 1) + decay * vectors
             seen_linear += step * step
             seen_vectors += steps * steps

@@ -40,7 +40,7 @@ class Features:
 
 @dataclass
 class _Hashed(dict):
-    """Ids of each word's features, only telling ones if ``place`` is given."""
+    """Ids of each word's features, only those with a ``place`` if it is given."""
 
     of_word: Callable[[str], Iterable[str]]
     place: np.ndarray | None = None
