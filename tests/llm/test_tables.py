@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from windowtide.llm import near_duplicates, packing, pivot_index, sharding, top_scores
+from windowtide.llm import near_duplicates, packing, pivot_index, queries, sharding, top_scores
 from windowtide.llm.components import connected_components
 
 
@@ -115,6 +115,17 @@ def test_packing(spark):
     assert packing.pack(docs.limit(0), F.length("text"), F.col("source"), F.col("text"), 150).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    # Made-up texts of 60 words: near copies by one word, from a source each; and texts without words.
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words[:-1], f"end{i}"]) for i in range(6)] + [" ".join(f"x{i}y{j}" for j in range(60)) for i in range(6)] + ["", ""]
+    rows = [(i, t, f"source {i}") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    bins = {r["doc_id"]: r["bin"] for r in queries.documents_in_sequences(spark, str(tmp_path)).collect()}
+    assert len(bins) == len(texts) and len({bins[i] for i in range(6)}) == 6
+    assert bins[12] != bins[13] and len(set(bins.values())) == 6
+
+
 def made_up_vectors(spark, n: int):
     rng = np.random.default_rng(6)
     vectors = rng.normal(0, 0.3, (n, 16)).astype(np.float32)

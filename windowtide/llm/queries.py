@@ -46,14 +46,19 @@ def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Documents in training sequences; copies, and documents of one source, never share a sequence."""
+    """Documents in training sequences; exact copies, and documents of one source, never share a sequence."""
     words = F.lower(F.regexp_replace("text", r"\s+", " "))
     return pack(docs, F.octet_length("text") + SEPARATOR_BYTES, F.col("source"), words, SEQUENCE_BYTES)
 
 
 def documents_in_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 8,192 bytes."""
-    return packed(read_table(spark, data_dir, "documents"))
+    """All documents packed into training sequences of 8,192 bytes; near-duplicates never share one."""
+    docs = read_table(spark, data_dir, "documents")
+    # Texts without words are copies of each other, though in no group.
+    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string")).otherwise("")
+    clusters = near_duplicate_groups(docs).groupBy("doc_id").agg(F.min(cluster).alias("cluster"))
+    sizes = docs.select("doc_id", "source", (F.octet_length("text") + SEPARATOR_BYTES).alias("size"))
+    return pack(sizes.join(clusters, "doc_id", "left"), F.col("size"), F.col("source"), F.col("cluster"), SEQUENCE_BYTES)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
