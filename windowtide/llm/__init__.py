@@ -8,6 +8,9 @@
 ``toxicity``, ``quality``  text classifiers, by ``factorization``
 ``top_scores``       exact top-k over integer scores, by global histograms
 ``byte_bpe``         byte-level BPE encoding and decoding
+``url_rules``        allow and block rules for hosts and paths
+``vector_codes``     vectors as short codes, by codebooks for their parts
+``hard_negatives``   rows of another label that score nearly as high as a positive
 ``near_duplicates``  documents that share most of their word shingles
 ``queries``          these operators over the stored tables
 

@@ -2,6 +2,7 @@
 ``embeddings`` and ``labels``.  Each takes the session and the tables' folder."""
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from windowtide.llm.secret_scan import BASE_RULES, secret_spans
 from windowtide.llm.sharding import shard_by_bytes
 from windowtide.llm.top_scores import top_scores
 from windowtide.llm.toxicity import fit_toxicity, toxicity
+from windowtide.llm.url_rules import ALLOW, BLOCK, judge_urls
+from windowtide.llm.vector_codes import vector_codes
 from windowtide.llm.wrappers import main_text
 from windowtide.session import ship_package
 from windowtide.sources import tables
+from windowtide.sources.sinks import work_dir, write_table
 
 SHARDS = 16
 # Bytes of a training sequence, and the separator after each document in it.
@@ -26,6 +30,10 @@ SEPARATOR_BYTES = 1
 # A document is toxic, or good, from these scores on.
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
+# Which hosts and paths may be used; a rule is for its host and all subdomains.
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+# Rows of a table that may be copied to every executor.
+MOST_BROADCAST = 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,3 +135,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document; the smallest id of each is kept."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its URL."""
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 8 bytes for every vector, what it loses, and what all vectors of the same label lose."""
+    coded, codebooks = vector_codes(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    coded = write_table(coded, work_dir(spark, "vector-codes"))
+    lost = write_table(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), work_dir(spark, "label-errors"))
+    # Few labels go to every task, so that a frequent one doesn't meet in one.
+    lost = F.broadcast(lost) if lost.count() <= MOST_BROADCAST else lost
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(lost, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -14,6 +14,14 @@ QUERIES = 1 << 15
 FEWEST_POINTS = 1 << 9
 
 
+def is_finite(vector_col: str) -> Column:
+    """Whether the vector is neither null nor empty and holds no null, NaN or infinity."""
+    def bad(x: Column) -> Column:
+        return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+
+    return F.coalesce((F.size(vector_col) > 0) & ~F.exists(vector_col, bad), F.lit(False))
+
+
 def finite_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id, vector`` with a vector of finite components, one row per id.
 
@@ -21,12 +29,8 @@ def finite_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     left out, and so are null ids.  Of several vectors with the same id the
     smallest stays.
     """
-    def bad(x: Column) -> Column:
-        return x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-
-    usable = (F.size(vector_col) > 0) & ~F.exists(vector_col, bad)
     return (
-        vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & usable)
+        vectors.where(F.col(id_col).isNotNull() & is_finite(vector_col))
         .groupBy(F.col(id_col).alias("id")).agg(F.min(vector_col).alias("vector"))
     )
 
