@@ -129,8 +129,10 @@ def test_bpe_equals_another_encoder(spark, ranks):
     texts = TRICKY + ["".join(rng.choices("aaabeionrst \n1é日🙂'", k=rng.randint(1, 60))) for _ in range(500)]
     codec = byte_bpe.Codec(spark, ranks)
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").withColumn("ids", codec.encode(F.col("text")))
-    for r in rows.withColumn("back", codec.decode(F.col("ids"))).withColumn("at", codec.offsets(F.col("text"))).collect():
+    for r in rows.withColumn("back", codec.decode(F.col("ids"))).withColumn("at", codec.offsets(F.col("text"))).withColumn(
+            "both", codec.round_trip(F.col("text"))).collect():
         text = r["text"] or ""
+        assert tuple(r["both"]) == (r["ids"], r["back"]) and bytes(r["back"]) == text.encode()
         assert np.frombuffer(r["ids"], "<u4").tolist() == other.encode_ordinary(text)
         assert byte_bpe.decode_text([r["back"]]) == text
         assert len(r["at"]) * 4 == len(r["ids"])

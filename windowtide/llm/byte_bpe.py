@@ -27,7 +27,7 @@ from tokenizers.models import BPE
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 # Pieces whose ids are remembered, and the most characters of such a piece.
-MOST_PIECES = 400_000
+MOST_PIECES = 1 << 16
 LONGEST_PIECE = 32
 
 
@@ -60,7 +60,8 @@ class ByteBpe:
             if token[:i] in ranks and token[i:] in ranks
         ]
         self._model = BPE({spelled[token]: rank for token, rank in ranks.items()}, merges, ignore_merges=True)
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._spellings = {rank: spelled[token] for token, rank in ranks.items()}
+        self._bytes = str.maketrans({letter: chr(byte) for byte, letter in self._letters.items()})
         self._known = _Pieces(self)
 
     def _spell(self, raw: bytes) -> str:
@@ -87,8 +88,9 @@ class ByteBpe:
         return out
 
     def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ``ids`` stand for."""
-        return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        """The bytes that packed ``ids`` stand for: each character of a token's spelling is one."""
+        spelled = "".join(map(self._spellings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return spelled.translate(self._bytes).encode("latin-1")
 
 
 class _Pieces(dict):
@@ -145,6 +147,17 @@ class Codec:
 
         return F.arrow_udf(run, "binary").asNondeterministic()(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` of ``text`` as by :meth:`encode`, and the bytes ``decoded`` from them, by one vocabulary in memory."""
+        lines = self._lines
+
+        def run(texts: pa.Array) -> pa.Array:
+            model = _model(lines.value)
+            ids = pa.array((model.encode(t.as_py() or "") for t in texts), pa.binary())
+            return pa.StructArray.from_arrays([ids, pa.array((model.decode(i.as_py()) for i in ids), pa.binary())], ["ids", "decoded"])
+
+        return F.arrow_udf(run, "struct<ids:binary,decoded:binary>").asNondeterministic()(text)
+
     def offsets(self, text: Column) -> Column:
         """Start and end of each token of ``text`` in characters."""
         lines = self._lines

@@ -125,10 +125,10 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None
     the folder that the environment variable TOKENIZER_DIR names.
     """
     codec = Codec(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", codec.decode(F.col("ids"))).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("of"))
+    return tokens.select(
+        "doc_id", (F.octet_length("of.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("of.ids", 256).alias("ids_sha256"), F.sha2("of.decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
