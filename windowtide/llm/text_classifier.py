@@ -18,6 +18,8 @@ SAMPLE = 10_000
 # Words whose features a task remembers, and the most characters of such a word.
 MOST_WORDS = 100_000
 LONGEST_WORD = 40
+# Texts that are scored at once, which bounds the memory for their features.
+SLICE = 128
 
 
 def feature(name: str) -> int:
@@ -103,9 +105,10 @@ def probability(docs: DataFrame, model: FactorizationMachine, features: Features
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most a few MB, as there are 2 ** BITS features
 
     def score(texts: pa.Array) -> pa.Array:
-        hashed = _Hashed(features.of_word, shared.value.place)
-        ids = [document_ids(t.as_py(), features, hashed) for t in texts]
-        flat = np.concatenate([np.zeros(0, np.int64), *ids])
-        return pa.array(shared.value.scores(flat, np.array([len(i) for i in ids], np.int64)), pa.float64())
+        hashed, scores = _Hashed(features.of_word, shared.value.place), []
+        for at in range(0, len(texts), SLICE):
+            ids = [document_ids(t.as_py(), features, hashed) for t in texts[at:at + SLICE]]
+            scores.append(shared.value.scores(np.concatenate(ids), np.array([len(i) for i in ids], np.int64)))
+        return pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
     return F.arrow_udf(score, "double").asNondeterministic()(text_col)
