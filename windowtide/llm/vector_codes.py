@@ -7,8 +7,9 @@ result doesn't depend on the order in which Spark adds things up.
 
 Parts live with the entry they belong to: rows are partitioned by (position,
 entry, salt), where the salt spreads a popular entry over many owners.  In
-each round owners add up the members they hold, which needs no shuffle, and
-only the parts whose nearest entry has changed move to their new owner.
+each round owners add up the members they hold, so that only sums are
+shuffled, and only the parts whose nearest entry has changed move to their
+new owner.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windowtide.llm.vectors import is_finite, matrix
+from windowtide.sources.sinks import work_dir, write_table
 
 # Members of an entry that one owner holds, on average, if all parts are in that entry.
 MEMBERS = 1 << 14
@@ -62,25 +64,22 @@ def learned(vectors: DataFrame, codebooks: np.ndarray, rounds: int) -> np.ndarra
 
     slices = F.transform(F.sequence(F.lit(0), F.lit(positions - 1)), lambda p: F.slice("whole", p * width + 1, width))
     parts = vectors.select(F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int").alias("salt"), F.posexplode(slices).alias("position", "part"))
-    # Lost members are computed again from the table, through a few rounds at most.
-    held = stored = settled(parts.select("*", entry_of(codebooks))).persist()
-    older = None
-    for turn in range(rounds):
+    # Each round is written over the last but one, so that plans stay short and a lost executor costs one round at most.
+    folders = [work_dir(vectors.sparkSession, "members") for _ in range(2)]
+    held = write_table(settled(parts.select("*", entry_of(codebooks))), folders[0])
+    for turn in range(1, rounds + 1):
         sums = held.groupBy(*OWNER).agg(F.count(F.lit(1)).alias("n"), *(F.sum(F.col("part")[i]).alias(f"c{i}") for i in range(width)))
         # One row for each entry.
         totals = sums.groupBy("position", "entry").agg(F.sum("n"), *(F.sum(f"c{i}") for i in range(width))).collect()
-        if older:
-            older.unpersist()
         updated = codebooks.copy()
         for position, entry, n, *total in totals:
             updated[position, entry] = [t // n for t in total]
-        same, codebooks = np.array_equal(updated, codebooks), updated
-        if same or turn == rounds - 1:
-            break
-        older, stored = stored, held.select("*", entry_of(codebooks)).persist()
+        if turn == rounds or np.array_equal(updated, codebooks):
+            return updated
+        codebooks = updated
+        assigned = write_table(held.select("*", entry_of(codebooks)), folders[turn % 2], "overwrite")
         stays = F.col("next") == F.col("entry")
-        held = stored.where(stays).drop("next").union(settled(stored.where(~stays)))
-    stored.unpersist()
+        held = assigned.where(stays).drop("next").union(settled(assigned.where(~stays)))
     return codebooks
 
 
