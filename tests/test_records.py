@@ -84,6 +84,7 @@ ODD_PAYLOADS = [
     ('{"cpu":1.123456789012345678e1,"ram":1}', (Decimal("11.23456789012345678"), Decimal(1))),
     ('{"cpu":1,"ram":2}}', None), ('{"cpu":1,"ram":2} {}', None), ('{"cpu":1,"ram":2},0', None), ('{"cpu":1,"ram":2}]', None),
     (b'{"cpu":1,"ram":2,"x":"\xff"}', None), (' {"cpu":1,"ram":2}\n', (Decimal(1), Decimal(2))),
+    ('{"cpu":1,"ram":2},0],{}', None), ('{"cpu":1,"ram":2},"0"]', None), ('{"cpu":1,"ram":2,"x":[1,"]"]}', (Decimal(1), Decimal(2))),
     ('{"cpu":" 1","ram":1}', None), ('true', None), ('{"cpu":{"v":1},"ram":1}', None),
 ]
 
@@ -98,7 +99,7 @@ def test_payload_edge_cases(spark):
 
 def test_key_edge_cases(spark):
     # Made-up keys.
-    keys = {'"a"': "a", ' "a" ': "a", '"a" "b"': None, '"a",0': None, "7": None, '"\\u0041b"': "Ab", "a": None, "": None, b'"\xff"': None}
+    keys = {'"a"': "a", ' "a" ': "a", '"a" "b"': None, '"a",0': None, '"a",0],"b"': None, '"a]"': "a]", "7": None, '"\\u0041b"': "Ab", "a": None, "": None, b'"\xff"': None}
     df = spark.createDataFrame([(i, k.encode() if isinstance(k, str) else k) for i, k in enumerate(keys)], "i int, key binary")
     assert [r.machine for r in with_json_key(df).orderBy("i").collect()] == list(keys.values())
 

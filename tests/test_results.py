@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tests.models import key_model, payload_model
-from windowtide.operators.results import decode_results, upsert_latest, with_headers, latest_results
-from windowtide.plans import results
+from windowtide.flows.contracts import as_records
+from windowtide.operators.results import audit, corrections
+from windowtide.plans import records, results
+from windowtide.sources import sinks
 
 
 def _model(data_dir):
@@ -65,8 +69,76 @@ def test_decode_and_reports(spark, sf001):
     assert got_rate == {h: (len(a), len(b), n) for h, (a, b, n) in hours.items()}
 
 
-def test_upsert_is_idempotent(spark, sf001):
-    rows = with_headers(decode_results(spark.read.parquet(os.path.join(sf001, "published_results.parquet"))))
-    once = latest_results(rows)
-    twice = upsert_latest(once, rows)
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+def _files(path) -> dict[str, float]:
+    return {str(f): f.stat().st_mtime_ns for f in path.rglob("part=*/*.parquet")}
+
+
+def test_merging_into_a_result_table(spark, sf001, tmp_path):
+    table, quarantine = tmp_path / "table", tmp_path / "quarantine"
+    published = spark.read.parquet(os.path.join(sf001, "published_results.parquet"))
+    expected = sorted(map(tuple, results.results_dedupe_upsert(spark, sf001).collect()))
+
+    def merge(rows):
+        results.merge_results(rows, str(table), str(quarantine))
+        return sorted(tuple(r) for r in spark.read.parquet(str(table)).select("machine", "window_start", "revision", "cpu", "ram").collect())
+
+    merge(published.where("offset % 3 = 0"))
+    merge(published.where("offset % 3 > 0"))
+    assert merge(published) == expected
+    set_aside = published.where("headers is null").select("partition", "offset").distinct()
+    assert spark.read.parquet(str(quarantine)).count() == set_aside.count() > 0
+
+    # Only the hour that new records reach is written again.
+    before = _files(table)
+    merge(published.where("timestamp < '2026-03-02 05:00:00' and timestamp > '2026-03-02 04:00:03'"))
+    changed = {f for f in before.keys() ^ _files(table).keys()}
+    assert changed and len({os.path.dirname(f) for f in changed}) == 1 and len({os.path.dirname(f) for f in before}) > 20
+
+
+def test_upsert_finishes_a_run_that_was_cut_short(spark, tmp_path, monkeypatch):
+    table, part = str(tmp_path / "table"), F.col("id") % 3
+    def newest(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    def merge(first, last, value):
+        sinks.upsert(spark.range(first, last).withColumn("value", F.lit(value)), table, part, newest)
+
+    merge(0, 9, 1)
+    # Ends after the merged rows are written, with one part already removed.
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_replace_parts", lambda *_: None)
+        merge(3, 12, 2)
+    for file in (tmp_path / "table" / "part=0").iterdir():
+        file.unlink()
+    merge(30, 31, 3)
+    assert dict(spark.read.parquet(table).select("id", "value").collect()) == {i: 1 if i < 3 else 2 for i in range(12)} | {30: 3}
+
+
+def test_audit_until_published_results_agree(spark, sf0001, tmp_path):
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    published = spark.read.parquet(os.path.join(sf0001, "published_results.parquet"))
+    expected = results.expected_results(records.validate_records(spark, sf0001))
+    results.merge_results(published, table, quarantine)
+    found = audit(expected, spark.read.parquet(table))
+    kinds = Counter(r["status"] for r in found.collect())
+    assert kinds["missing"] and kinds["different"] and kinds["unexpected"]
+
+    again = as_records(corrections(found)).withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id()})
+    results.merge_results(again, table, quarantine)
+    left = audit(expected, spark.read.parquet(table)).collect()
+    assert {r["status"] for r in left} == {"unexpected"} and len(left) == kinds["unexpected"]
+
+
+def test_audit_finds_planted_windows(spark):
+    # Made-up means: one window agrees, one is missing, one differs in its 18th decimal, one has no mean, one is unexpected.
+    def table(rows):
+        return spark.createDataFrame(
+            [(m, dt.datetime(2026, 1, 1), *(None if x is None else Decimal(x) for x in means), 4) for m, *means in rows],
+            "machine string, window_start timestamp, cpu decimal(38,18), ram decimal(38,18), revision int")
+
+    near = "1.000000000000000001"
+    found = audit(table([("same", "1", "2"), ("gone", "1", "2"), ("near", "1", "2"), ("void", "1", "2")]),
+                  table([("same", "1", "2"), ("near", near, "2"), ("void", None, None), ("SAME", "1", "2")]))
+    assert {r["machine"]: (r["status"], r["revision"]) for r in found.collect()} == {
+        "gone": ("missing", None), "near": ("different", 4), "void": ("different", 4), "SAME": ("unexpected", 4)}
+    assert {r["machine"]: r["revision"] for r in corrections(found).collect()} == {"gone": 0, "near": 5, "void": 5}

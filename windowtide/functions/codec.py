@@ -50,10 +50,13 @@ def _only_document(text: Column, parsed: Column) -> Column:
 
     The parser stops after the first document, so ``text`` is parsed as the
     first element of an array (see :func:`_in_array`) whose second and last
-    element must be the one put behind it.
+    element must be the one put behind it.  A text that closes the array
+    itself can't be a field of an object as well.
     """
     alone = (F.try_variant_get(parsed, "$[1]", "string") == F.lit("0")) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    return F.when(alone & F.is_valid_utf8(text), F.try_variant_get(parsed, "$[0]", "variant"))
+    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    whole = ~F.contains(text, F.lit("]")) | in_object.isNotNull()
+    return F.when(alone & whole & F.is_valid_utf8(text), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _in_array(text: Column) -> Column:

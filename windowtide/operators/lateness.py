@@ -161,6 +161,15 @@ def refire_revisions(labelled: DataFrame, size: int, group: Sequence[str] = ("pa
     )
 
 
+def admitted_means(labelled: DataFrame, group: Sequence[str] = ("machine",),
+                   measures: Sequence[str] = ("cpu", "ram"), scale: int = 18) -> DataFrame:
+    """Means of all admitted rows, on time or late, per *group* and window:
+    ``window_start, *group, cpu, ram``."""
+    sums = labelled.where(F.col("status") != F.lit(DROPPED)).groupBy(*group, "s").agg(*partial_sums(measures))
+    return sums.select(from_epoch_ms("s").alias("window_start"), *group,
+                       *[exact_mean(f"{m}_sum", "samples", scale).alias(m) for m in measures])
+
+
 def refire_summary(labelled: DataFrame, size: int, group: Sequence[str] = ("partition", "machine"),
                    order_by: Sequence[str] = ("offset",), measure: str = "cpu") -> DataFrame:
     """Per key and window: number of results, first and last mean, late rows.
