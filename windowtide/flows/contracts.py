@@ -5,19 +5,19 @@ record in offset order; Spark's own watermark is global and moves per
 micro-batch.  Each micro-batch is therefore an ordinary table job over the
 new records and what earlier batches left, built from the same operators as
 the archive jobs (:mod:`windowtide.operators.clocks`,
-:mod:`windowtide.operators.lateness`).  A batch writes four folders below
-the stream's table, each named ``batch_id=<n>``:
+:mod:`windowtide.operators.lateness`).  Below the stream's table are:
 
 ``clocks``       per topic partition the clock and the last offset counted
-``windows``      sums of windows: ``emitted`` rows are results, ``kept`` rows
-                 are the open windows that the next batch goes on with
-``passed_over``  records at or below the last offset: repeated deliveries, and
-                 records that a source handed over out of offset order
-
-A batch reads only its predecessor's folders and overwrites its own, so a
-batch that is tried again, or a stream that is started again on its
-checkpoint, gives the same rows once.  Folders of ``clocks`` and ``windows``
-hold open windows only, not the history; results are kept for good.
+``windows``      sums of windows: ``emitted`` rows are new results, ``kept``
+                 rows are the open windows that the next batch goes on with
+``results``      sums of emitted windows, a folder for each batch
+``passed_over``  likewise, records at or below the last offset: repeated
+                 deliveries, and records handed over out of offset order
+
+Clocks and windows are handed on as :mod:`windowtide.flows.state` says and
+hold open windows only, not the history.  A batch overwrites what it wrote
+before, so one that is tried again, or a stream that is started again on its
+checkpoint, gives the same rows once.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windowtide.flows.sinks import result_envelope
+from windowtide.flows.state import leave, left_by, newest
 from windowtide.flows.watermark import valid_stream
 from windowtide.functions.times import epoch_ms, from_epoch_ms
 from windowtide.operators.aggregates import means, merge_partials, partial_sums
@@ -48,13 +49,6 @@ WINDOWS_SCHEMA = ("topic string, partition int, machine string, s long, cpu_sum
 WindowStep = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
-def left_by(spark: SparkSession, table: str, name: str, batch_id: int, schema: str) -> DataFrame:
-    """What batch ``batch_id`` wrote under ``name``; nothing before the first batch."""
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/{name}/batch_id={batch_id}")
-
-
 def grace_step(size: int, step: int, grace: int) -> WindowStep:
     """Windows close, once, when their partition's clock reaches ``end + grace``."""
 
@@ -85,7 +79,7 @@ def refire_step(size: int, bound: int, lateness: int) -> WindowStep:
         late = rows.where(F.col("status") == LATE).select(
             *WINDOW, F.col("cpu").alias("cpu_sum"), F.col("ram").alias("ram_sum"), F.lit(1).cast("long").alias("samples"),
             F.lit(1).alias("results"), "offset")
-        parts = base.withColumn("offset", F.lit(None).cast("long")).unionByName(late).join(clocks.drop("last"), LOG)
+        parts = base.withColumn("offset", F.lit(None).cast(late.schema["offset"].dataType)).unionByName(late).join(clocks.drop("last"), LOG)
 
         fired = F.col("clock") >= F.col("s") + F.lit(size + bound)
         is_late = F.col("offset").isNotNull()
@@ -105,6 +99,13 @@ def refire_step(size: int, bound: int, lateness: int) -> WindowStep:
     return windows
 
 
+def write_windows(windows: WindowStep, clocked: DataFrame, clocks: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Take the windows on by a batch; returns the batch's results."""
+    opened = left_by(clocked.sparkSession, table, "windows", batch_id - 1, WINDOWS_SCHEMA).where("kept")
+    done = leave(windows(clocked, opened, clocks), table, "windows", batch_id)
+    return _results(write_table(done.where("emitted"), f"{table}/results/batch_id={batch_id}", "overwrite"))
+
+
 def start_contract(records: DataFrame, windows: WindowStep, table: str, checkpoint: str,
                    admit: Callable[[DataFrame, int], DataFrame] | None = None,
                    deliver: Callable[[DataFrame], None] | None = None,
@@ -130,15 +131,13 @@ def start_contract(records: DataFrame, windows: WindowStep, table: str, checkpoi
         fresh = placed.where(~seen).drop("last")
 
         tops = fresh.groupBy(*LOG).agg(F.max("t").alias("clock"), F.max("offset").alias("last"))
-        clocks = write_table(
-            before.unionByName(tops).groupBy(*LOG).agg(F.max("clock").alias("clock"), F.max("last").alias("last")),
-            f"{table}/clocks/batch_id={batch_id}", "overwrite")
+        clocks = leave(
+            before.unionByName(tops).groupBy(*LOG).agg(F.max("clock").alias("clock"), F.max("last").alias("last")), table, "clocks", batch_id)
         clocked = with_clock(fresh, LOG, ["offset"]).withColumns(
             {c: F.greatest(c, "before") for c in ("clock", "prior_clock", "final_clock")})
-        opened = left_by(spark, table, "windows", batch_id - 1, WINDOWS_SCHEMA).where("kept")
-        done = write_table(windows(clocked, opened, clocks), f"{table}/windows/batch_id={batch_id}", "overwrite")
+        found = write_windows(windows, clocked, clocks, table, batch_id)
         if deliver:
-            deliver(as_records(_results(done.where("emitted"))))
+            deliver(as_records(found))
         batch.unpersist()
 
     rows = records if admit else valid_stream(records)
@@ -159,12 +158,12 @@ def results(spark: SparkSession, table: str, ended: bool = False) -> DataFrame:
     yet are given too.  Nothing is closed by that, so a stream that goes on
     after all loses no row.
     """
-    windows = spark.read.parquet(f"{table}/windows")
-    wanted = F.col("emitted")
+    found = _results(spark.read.schema(WINDOWS_SCHEMA).parquet(f"{table}/results"))
     if ended:
-        newest = spark.read.parquet(f"{table}/clocks").agg(F.max("batch_id")).first()[0]
-        wanted = wanted | (F.col("kept") & (F.col("results") == 0) & (F.col("batch_id") == F.lit(newest)))
-    return _results(windows.where(wanted))
+        _, last = newest(spark, table, "clocks", CLOCKS_SCHEMA)
+        held, _ = newest(spark, table, "windows", WINDOWS_SCHEMA)
+        found = found.union(_results(held.where((F.col("batch_id") == last) & F.col("kept") & (F.col("results") == 0))))
+    return found
 
 
 def as_records(found: DataFrame) -> DataFrame:

@@ -1,17 +1,11 @@
 """Merging shard partials that arrive as a stream.
 
-Re-deliveries of a partial may arrive in any later micro-batch, so the
-stream removes them with ``dropDuplicates`` on the partial's identity
-``(shard, machine, window_start, window_end)``: the state store remembers
-which partials were already merged, across batches and restarts.  The
-merged sums are a streaming aggregate in update mode; each micro-batch's
-changed summaries are written to their own folder ``batch_id=<n>``
-(overwritten on a retry of that batch, so a retry never doubles a batch),
-and the summary table is the newest row of each key.
-
-Partials come in any order, so there is no watermark: the state grows with
-the number of distinct partials and panes.  Use the RocksDB state store
-provider for large fleets.
+Partials come in any order, and one may be delivered again in any later
+micro-batch.  Each batch merges its partials into a table that holds every
+partial once, by its identity ``(shard, machine, window_start, window_end)``;
+that table is the stream's only memory.  It is kept by hour, so a batch only
+rewrites the hours it brings something for, and reading a summary costs what
+its panes do, not what the number of batches was.
 """
 
 from __future__ import annotations
@@ -20,33 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windowtide.operators.aggregates import PARTIAL_KEY, means, merged_sums
+from windowtide.functions.times import HOUR_MS, epoch_ms, floor_to
+from windowtide.operators.aggregates import PARTIAL_KEY, distinct_partials, means, merge_partials
+from windowtide.sources.sinks import read_upserted, upsert
+from windowtide.sources.tables import PARTIALS_SCHEMA
 
-PANE_KEY = ("machine", "window_start", "window_end")
-
-
-def merged_stream(partials: DataFrame) -> DataFrame:
-    """Running totals per machine and pane, re-deliveries counted once."""
-    return partials.dropDuplicates(list(PARTIAL_KEY)).groupBy(*PANE_KEY).agg(*merged_sums())
+PANE_KEY = PARTIAL_KEY[1:]
 
 
 def start_summary(partials: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run :func:`merged_stream` into an update-log table at ``table``."""
+    """Merge a stream of partials into ``table``; see :func:`read_summary`."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        upsert(batch, table, floor_to(epoch_ms("window_start"), HOUR_MS), distinct_partials)
 
-    writer = merged_stream(partials).writeStream.outputMode("update").foreachBatch(write_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = partials.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame:
-    """The summary table: newest totals of every pane, with means."""
-    updates = spark.read.parquet(table)
-    newest = updates.groupBy(*PANE_KEY).agg(
-        F.max_by(F.struct("cpu_sum", "ram_sum", "samples"), "batch_id").alias("_n")
-    )
-    return newest.select(*PANE_KEY, "_n.cpu_sum", "_n.ram_sum", "_n.samples", *means())
+    """Sums, counts and means of every machine and pane so far."""
+    merged = merge_partials(read_upserted(spark, table, PARTIALS_SCHEMA), PANE_KEY)
+    return merged.select(*PANE_KEY, "cpu_sum", "ram_sum", "samples", *means())

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windowtide.flows.state import leave, left_by
 from windowtide.operators.clocks import with_clock
 
 LOG = ["topic", "partition"]
@@ -49,26 +50,23 @@ def committed_records(log: DataFrame) -> DataFrame:
 def committed_batches(table: str) -> Callable[[DataFrame, int], DataFrame]:
     """For a stream of log rows: the records that each micro-batch makes readable.
 
-    Rows behind an open transaction wait in ``table/waiting`` for the batch
-    that ends it.  ``table/positions`` holds the last offset read, by which
-    repeated deliveries are told; both are overwritten if a batch is retried.
+    Rows behind an open transaction wait, as ``waiting``, for the batch that
+    ends it.  The last offset read of each partition tells repeated deliveries;
+    these, and rows handed over out of offset order, are set aside in a folder
+    of ``table/passed_over`` for each batch.
     """
 
     def admit(batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
-        new = batch
-        if batch_id > 0:
-            last = spark.read.parquet(f"{table}/positions/batch_id={batch_id - 1}")
-            new = batch.join(last, LOG, "left").where("last is null or offset > last").drop("last")
-        tops = new.groupBy(*LOG).agg(F.max("offset").alias("last"))
-        if batch_id > 0:
-            tops = last.unionByName(tops).groupBy(*LOG).agg(F.max("last").alias("last"))
-            waiting = spark.read.schema(batch.schema).parquet(f"{table}/waiting/batch_id={batch_id - 1}")
-            new = waiting.unionByName(new)
-        tops.write.mode("overwrite").parquet(f"{table}/positions/batch_id={batch_id}")
-        rows = with_outcome(new)
-        rows.where("not readable").select(*batch.columns).write.mode("overwrite").parquet(
-            f"{table}/waiting/batch_id={batch_id}")
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
+        before = left_by(spark, table, "positions", batch_id - 1, "topic string, partition long, last long")
+        placed = batch.join(before, LOG, "left").withColumn("seen", F.coalesce(F.col("offset") <= F.col("last"), F.lit(False)))
+        placed.where("seen").select(*batch.columns).write.mode("overwrite").parquet(f"{table}/passed_over/batch_id={batch_id}")
+        new = placed.where("not seen").select(*batch.columns)
+        tops = new.groupBy(*LOG).agg(F.max("offset").alias("last")).unionByName(before)
+        leave(tops.groupBy(*LOG).agg(F.max("last").alias("last")), table, "positions", batch_id)
+        rows = with_outcome(left_by(spark, table, "waiting", batch_id - 1, schema).unionByName(new))
+        leave(rows.where("not readable").select(*batch.columns), table, "waiting", batch_id)
         return rows.where("readable and committed").select(*batch.columns)
 
     return admit

@@ -41,6 +41,11 @@ def floor_to(ms: Column | str, unit: int) -> Column:
     return ms - F.pmod(ms, F.lit(unit))
 
 
+def ceil_to(ms: Column | str, unit: int) -> Column:
+    """Least multiple of ``unit`` that is ``>= ms``."""
+    return floor_to(_col(ms) + F.lit(unit - 1), unit)
+
+
 def hour_of(ms: Column | str) -> Column:
     """Start of the UTC hour containing ``ms``, as a timestamp."""
     return from_epoch_ms(floor_to(ms, HOUR_MS))

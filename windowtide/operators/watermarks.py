@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowtide.functions.times import epoch_ms, floor_to, from_epoch_ms
+from windowtide.functions.times import ceil_to, epoch_ms, from_epoch_ms
 from windowtide.operators.clocks import with_clock
 from windowtide.sources.sinks import checkpoint_root
 
@@ -34,10 +34,6 @@ def running_watermark(clocked: DataFrame, bound: int) -> DataFrame:
     return clocked.withColumn("watermark", from_epoch_ms(F.col("clock") - F.lit(bound + 1)))
 
 
-def _ceil_to(ms, unit: int):
-    return floor_to(ms + F.lit(unit - 1), unit)
-
-
 def idle_aware_watermark(spark: SparkSession, rows: DataFrame, bound: int, idle: int, tick: int,
                          clock_by: str = "partition", arrival: str = "arrival", t: str = "t",
                          bucket_width: int = TICKS_PER_BUCKET) -> DataFrame:
@@ -48,20 +44,34 @@ def idle_aware_watermark(spark: SparkSession, rows: DataFrame, bound: int, idle:
     and ``t`` (epoch ms).  ``bucket_width`` is in ticks: the running maxima
     over ticks run in parallel over buckets of that many ticks.
     """
+    arrivals = rows.select(clock_by, ceil_to(epoch_ms(arrival), tick).alias("tick"), F.col(t).alias("t"))
+    found = combined_watermark(arrivals, bound, idle, tick, clock_by, bucket_width)
+    return found.select(from_epoch_ms("tick").alias("tick"), from_epoch_ms("watermark").alias("watermark"), "active")
+
+
+def combined_watermark(arrivals: DataFrame, bound: int, idle: int, tick: int, clock_by: str = "partition",
+                       bucket_width: int = TICKS_PER_BUCKET, after: int | None = None) -> DataFrame:
+    """``tick, watermark, active`` as for :func:`idle_aware_watermark`, in epoch ms.
+
+    ``arrivals``: ``clock_by``, ``t`` and the ``tick`` by which a row had
+    arrived.  Only ticks later than ``after`` are worked out; the watermark
+    may have been higher before.
+    """
     if idle % tick:
         raise ValueError("the idle timeout must be a whole number of ticks")
-    at = rows.select(clock_by, _ceil_to(epoch_ms(arrival), tick).alias("T"), F.col(t).alias("_t"))
+    spark = arrivals.sparkSession
     # Greatest event time per partition and arrival tick (partial aggregate).
     # Both this table and the per-tick table below are read twice (the
     # clocks' two passes), so they are checkpointed to the shared folder
     # once instead of being recomputed from the log.
     checkpoint_root(spark)
-    arrived = at.groupBy(clock_by, "T").agg(F.max("_t").alias("a")).checkpoint()
+    arrived = arrivals.groupBy(clock_by, F.col("tick").alias("T")).agg(F.max("t").alias("a")).checkpoint()
     bounds = arrived.agg(F.min("T").alias("lo"), F.max("T").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        schema = "tick timestamp, watermark timestamp, active int"
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "tick long, watermark long, active int")
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    if after is not None:
+        lo = max(lo, after + tick)
 
     # Own watermark at each arrival tick: running maximum in arrival order.
     own_at = with_clock(arrived, clock_by=[clock_by], order_by=["T"], dedupe=False, t="a",
@@ -84,6 +94,4 @@ def idle_aware_watermark(spark: SparkSession, rows: DataFrame, bound: int, idle:
     rising = with_clock(
         per_tick, clock_by=[], order_by=["T"], dedupe=False, t="c", bucket_width=bucket_width * tick,
     )
-    return rising.where(F.col("clock").isNotNull()).select(
-        from_epoch_ms("T").alias("tick"), from_epoch_ms("clock").alias("watermark"), "active"
-    )
+    return rising.where(F.col("clock").isNotNull()).select(F.col("T").alias("tick"), F.col("clock").alias("watermark"), "active")

@@ -226,8 +226,13 @@ lab AS (SELECT *, CASE WHEN prior_clock IS NULL OR prior_clock < {end} + {OUT_OF
 
 def revisions_sql(source: str, clock: str, group: str) -> str:
     """Every refire result per ``group`` (a column list) and window, as ``res``."""
+    return labelled_sql(source, clock) + revised_sql(group)
+
+
+def revised_sql(group: str) -> str:
+    """``res`` from the labelled rows ``lab``, late ones in the order of ``offset``."""
     using = f"{group}, s"
-    return labelled_sql(source, clock) + f""",
+    return f""",
 ont AS (SELECT {group}, s, sum(cpu) AS cs, sum(ram) AS rs, count(*) AS n
         FROM lab WHERE status = 'on_time' GROUP BY {group}, s),
 lt AS (SELECT {group}, s, "offset", cpu,
