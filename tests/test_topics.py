@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import same_rows
+from windowtide.flows.sources import kafka_source_options, with_event_time
 from windowtide.operators.records import decode_records
 from windowtide.operators.samples import counted
-from windowtide.plans.topics import publish_samples_to_topic
+from windowtide.plans.topics import OPEN_TRANSACTIONS_SQL, open_transactions, publish_samples_to_topic, read_committed_records
 from windowtide.sources.tables import read_table
-from windowtide.sources.topics import PRODUCER_OPTIONS, route_partition
+from windowtide.sources.topics import PRODUCER_OPTIONS, route_partition, sample_records
 
 
 def test_published_records_decode_to_the_log(spark, odd):
@@ -28,3 +31,32 @@ def test_routing_ignores_the_key(spark):
     df = spark.createDataFrame([(0, "a"), (1, "a"), (4, "b"), (5, "c")], "partition int, machine string")
     assert [r.target_partition for r in route_partition(df, "partition", 3).collect()] == [0, 1, 1, 2]
     assert PRODUCER_OPTIONS["kafka.acks"] == "all" and PRODUCER_OPTIONS["kafka.enable.idempotence"] == "true"
+
+
+def test_event_time_survives_a_topic(spark, odd):
+    samples = counted(read_table(spark, odd, "sample_log"))
+    # A topic stamps records with the time of writing.
+    arrived = sample_records(samples, 3).withColumn("timestamp", F.current_timestamp())
+    back = with_event_time(arrived).select("source_partition", "offset", "timestamp")
+    assert sorted(back.collect()) == sorted(samples.select("partition", "offset", "ts").collect())
+    others = arrived.limit(3).withColumn("headers", F.lit(None).cast(arrived.schema["headers"].dataType))
+    assert with_event_time(others).where("timestamp > '2026-03-03'").count() == 3
+
+
+def test_source_options():
+    plain = kafka_source_options("a:1,b:1", ["x", "y"])
+    assert plain == {"kafka.bootstrap.servers": "a:1,b:1", "subscribe": "x,y", "startingOffsets": "earliest", "includeHeaders": "true"}
+    more = kafka_source_options("a:1", ["x"], group="g", starting_offsets="latest", committed_only=True, max_offsets_per_trigger=5)
+    assert more == {"kafka.bootstrap.servers": "a:1", "subscribe": "x", "startingOffsets": "latest", "includeHeaders": "true",
+                    "kafka.group.id": "g", "kafka.isolation.level": "read_committed", "maxOffsetsPerTrigger": "5"}
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_open_transactions(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    ok, why = same_rows(open_transactions(spark, data_dir), OPEN_TRANSACTIONS_SQL, data_dir)
+    assert ok, why
+    # What the first open transaction withholds and what is read make up all that is committed.
+    found = open_transactions(spark, data_dir).where("blocking").collect()
+    read = Counter((r.topic, r.partition) for r in read_committed_records(spark, data_dir).collect())
+    assert found and all(r.withheld >= 0 and r.open_ms >= 0 and r.first_offset >= read[r.topic, r.partition] for r in found)

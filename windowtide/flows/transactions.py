@@ -13,18 +13,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowtide.flows.state import leave, left_by
-from windowtide.operators.clocks import with_clock
+from windowtide.functions.times import epoch_ms, floor_to
+from windowtide.operators.clocks import DEFAULT_BUCKET_WIDTH, with_clock
+from windowtide.sources.sinks import work_dir, write_table
 
 LOG = ["topic", "partition"]
 
 
 def with_outcome(log: DataFrame) -> DataFrame:
     """Distinct log rows with ``readable`` (before the partition's first open
-    transaction) and ``committed`` (a record that was not aborted).
+    transaction), ``committed`` (a record that was not aborted) and ``undecided``
+    (a record of an open transaction).
 
     The next marker is a running maximum over falling offsets, computed in
     buckets of offsets, so that a busy producer is spread over many tasks.
@@ -39,12 +42,42 @@ def with_outcome(log: DataFrame) -> DataFrame:
     return rows.join(stops, LOG, "left").select(
         *log.columns,
         F.coalesce(F.col("offset") < F.col("stop"), F.lit(True)).alias("readable"),
-        F.coalesce(committed, F.lit(False)).alias("committed"))
+        F.coalesce(committed, F.lit(False)).alias("committed"),
+        is_open.alias("undecided"))
+
+
+def open_transactions(log: DataFrame) -> DataFrame:
+    """One row per transaction that has not ended: ``topic, partition,
+    producer_id, first_offset, started, records, open_ms, blocking, withheld``.
+
+    ``open_ms`` lasts to the partition's latest arrival.  ``blocking`` marks the
+    first of a partition's open transactions, where committed readers stop;
+    ``withheld`` counts the records behind a transaction's start that would be
+    readable without it.  They are counted by buckets of offsets, so a busy
+    partition is never in one task.
+    """
+    rows = with_outcome(log).select(*LOG, "producer_id", "offset", "arrival", "committed", "undecided",
+                                    floor_to("offset", DEFAULT_BUCKET_WIDTH).alias("bucket"))
+    rows = write_table(rows, work_dir(log.sparkSession, "outcomes"))
+    found = rows.where("undecided").groupBy(*LOG, "producer_id").agg(
+        F.min("offset").alias("first_offset"), F.min_by("arrival", "offset").alias("started"), F.count(F.lit(1)).alias("records"),
+        F.min("bucket").alias("bucket"))
+    counts = rows.groupBy(*LOG, "bucket").agg(F.max("arrival").alias("latest"), F.count(F.when(F.col("committed"), 1)).alias("n"))
+    counts = counts.withColumnRenamed("bucket", "other")
+    key = [*LOG, "producer_id"]
+    later = found.join(counts, LOG).groupBy(*key).agg(
+        F.max("latest").alias("latest"), F.sum(F.when(F.col("other") > F.col("bucket"), F.col("n")).otherwise(0)).alias("later"))
+    beside = found.select(*key, "bucket", "first_offset").join(rows.where("committed").select(*LOG, "bucket", "offset"), [*LOG, "bucket"])
+    beside = beside.where("offset > first_offset").groupBy(*key).agg(F.count(F.lit(1)).alias("beside"))
+    first = F.min("first_offset").over(Window.partitionBy(*LOG))
+    return found.join(later, key).join(beside, key, "left").select(
+        *key, "first_offset", "started", "records", (epoch_ms("latest") - epoch_ms("started")).alias("open_ms"),
+        (F.col("first_offset") == first).alias("blocking"), (F.col("later") + F.coalesce("beside", F.lit(0))).alias("withheld"))
 
 
 def committed_records(log: DataFrame) -> DataFrame:
     """The records a committed-only reader sees, each once."""
-    return with_outcome(log).where("readable and committed").drop("readable", "committed")
+    return with_outcome(log).where("readable and committed").drop("readable", "committed", "undecided")
 
 
 def committed_batches(table: str) -> Callable[[DataFrame, int], DataFrame]:

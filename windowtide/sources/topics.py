@@ -1,9 +1,11 @@
 """Batch topic I/O: publishing samples and reading committed records.
 
 Publishing turns log rows into topic records (JSON-quoted key, compact JSON
-payload, event-time timestamp) and routes every source partition to one
-target partition, ``source % partitions``, whatever the key.  Spark's Kafka
-sink writes them with an idempotent producer acknowledged by all replicas.
+payload) and routes every source partition to one target partition,
+``source % partitions``, whatever the key.  Spark's Kafka sink writes them with
+an idempotent producer acknowledged by all replicas.  It stamps records with
+the time of writing, so their event time travels in a header, which the readers
+of :mod:`windowtide.flows.sources` prefer to the record's timestamp.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowtide.functions.codec import encode_json_key, encode_payload
-from windowtide.flows.sources import kafka_source_options
+from windowtide.flows.sources import event_time_header, kafka_source_options, with_event_time
 
 # Producer settings of the fleet's publishers: idempotent delivery
 # acknowledged by all in-sync replicas, 16,384-byte batches, no linger.
@@ -32,14 +34,15 @@ def route_partition(df: DataFrame, source: str, partitions: int, out: str = "tar
 
 
 def sample_records(samples: DataFrame, partitions: int) -> DataFrame:
-    """Topic records of samples: ``key, value, partition, timestamp`` plus the
-    source ``offset`` that orders them."""
+    """Topic records of samples: ``key, value, partition, timestamp, headers``
+    plus the source partition and ``offset`` that order them."""
     routed = route_partition(samples, "partition", partitions)
     return routed.select(
         encode_json_key("machine").alias("key"),
         encode_payload("cpu", "ram").alias("value"),
         F.col("target_partition").alias("partition"),
         F.col("ts").alias("timestamp"),
+        event_time_header(F.col("ts")).alias("headers"),
         F.col("partition").alias("source_partition"),
         "offset",
     )
@@ -54,11 +57,11 @@ def publish(records: DataFrame, servers: str, topic: str, extra: dict[str, str]
     """
     ordered = records.repartition("source_partition").sortWithinPartitions("source_partition", "offset")
     opts = {"kafka.bootstrap.servers": servers, "topic": topic, **PRODUCER_OPTIONS, **(extra or {})}
-    ordered.select("key", "value", "partition", "timestamp").write.format("kafka").options(**opts).save()
+    ordered.select("key", "value", "partition", "headers").write.format("kafka").options(**opts).save()
 
 
 def read_committed(spark: SparkSession, servers: str, topics: Sequence[str], **kw) -> DataFrame:
     """Batch read of the topics seeing only records of committed transactions."""
     opts = kafka_source_options(servers, topics, committed_only=True, **kw)
     opts.pop("startingOffsets", None)
-    return spark.read.format("kafka").options(**opts).option("startingOffsets", "earliest").load()
+    return with_event_time(spark.read.format("kafka").options(**opts).option("startingOffsets", "earliest").load())
