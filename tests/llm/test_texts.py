@@ -110,6 +110,30 @@ def test_article_is_whole_without_an_article_element():
         assert plain[0] in texts_of_host([shown(body(0))])[0]
 
 
+@pytest.mark.parametrize("beside", [
+    "<div id='comments'><p>{0}</p></div>", "<div id=sidebar><p>Side</p></div>", "<div id='ad-3'>Buy</div>", "<div class='comments'><p>{0}</p><p>{0}</p></div>",
+    "<div class='newsletter-box'>Sign up</div>", "<div class='promo-inner'><p>Half price</p></div>", "<footer>By me</footer>"])
+def test_what_is_not_the_article_inside_it(beside):
+    # Comments are longer than the made-up article.
+    other = beside.format("me too, and much more of it " * 20)
+    html = page("t", f"<article><header><h1>Headline</h1></header><p>The first words.</p>{other}<p>The last words.</p></article>")
+    assert texts_of_host([html]) == texts_of_host([html] * 3)[:1] == ["Headline The first words. The last words."]
+
+
+def test_teasers_are_not_the_article():
+    teasers = "<article class='card'><h3><a href=/2>Other story</a></h3><p>In short</p></article>" * 3
+    html = page("t", f"<article class=story><h1>Headline</h1><p>{'Words of it. ' * 9}</p></article><section>{teasers}</section>")
+    assert texts_of_host([html]) == ["Headline " + ("Words of it. " * 9).strip()]
+
+
+@pytest.mark.parametrize("depth", [90, 600, 30_000])
+def test_deeply_nested_pages_keep_their_text(depth):
+    # Tags that a sloppy page never closes, and such that it does.
+    for end in ("", "</div>" * depth):
+        html = f"<body>{'<div>' * depth}<p>First words</p><nav>Menu</nav><p>and the last{end}</body>"
+        assert texts_of_host([html, html]) == ["First words and the last"] * 2
+
+
 def test_wrapper_grows_by_alignment():
     one, two = (wrappers.page_wrapper(h) for h in ("<div><h1>a</h1><p>b</p></div>", "<div><h1>c</h1><ul><li>x</li><li>y</li></ul><p>d</p></div>"))
     assert str(wrappers.merged(one, two)) == "<page><div><h1>#text</h1>(<ul>(<li>#text</li>)+</ul>)?<p>#text</p></div></page>"

@@ -15,8 +15,9 @@ whether it was the same on all pages.  The article is the ``<article>`` or
 which the host's pages have only links and text that they share.  Menus, headers,
 footers, sidebars, notices, adverts, forms, comments and the like are known by
 their tags and by whole names in their class, id and role, and don't count.
-Names can mislead, so an element with most of a page's running text always
-counts, and so do headings and sections whose id is only their anchor.
+Names can mislead, so an element with most of a page's running text counts if
+no article is beside it, and so do headings and sections whose id is only their
+anchor.
 """
 
 import json
@@ -33,6 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windowtide.sources.sinks import work_dir, write_table
+
 # Tags that are part of the running text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -46,12 +49,12 @@ DROPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb
                           "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation "
                           "newsletter notice notices popup promo promoted promotion related replies responses search share "
                           "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-# Longer names that do so as a whole.
-DROPPED_NAMES = frozenset("ad-box ad-container ad-slot ad-unit ad-wrapper comment-list comments-area comments-section disqus-thread "
-                          "main-menu main-nav main-navigation nav-links newsletter-signup page-footer page-header related-articles "
-                          "related-links related-posts related-stories search-box search-form share-bar share-buttons share-links "
-                          "sidebar-left sidebar-right site-footer site-header site-nav site-navigation social-buttons social-icons "
-                          "social-links widget-area".split())
+# Words that change nothing about such a name ("newsletter-box", "ad-wrapper").
+HOLDER_WORDS = frozenset("area bar block box buttons card container form icons inner item items left links list outer panel right "
+                         "section signup slot thread unit wrap wrapper".split())
+# Longer names that mark it as a whole.
+DROPPED_NAMES = frozenset("main-menu main-nav main-navigation page-footer page-header related-articles related-posts related-stories "
+                          "site-footer site-header site-nav site-navigation".split())
 # Elements whose id is the anchor of what they hold.
 ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 # Elements that end where the next of their kind, or one of these, begins.
@@ -68,56 +71,74 @@ WORDS = re.compile(r"[a-z]+")
 HEADING = re.compile(r"h[1-6]\b")
 # A block with this share of its text in links is a menu; the rest are signs between them, or the page one is on.
 MOSTLY_LINKS = 0.8
-# The last sign of the key of an element that its names mark.
-MARKED = "!"
+# Characters of hosts and paths that may be copied to every executor.
+MOST_BROADCAST = 1 << 24
+# The last sign of the key of an element that isn't article text by its names, or by its tag.
+MARKED, BY_TAG = "!", "~"
+# Elements inside of more than this many others are taken for a part of the innermost of these; unclosed tags nest without end.
+DEEPEST = 100
 
 
 def _says_dropped(name: str) -> bool:
     words = WORDS.findall(name)
-    return bool(words) and (DROPPED_WORDS.issuperset(words) or "-".join(words) in DROPPED_NAMES)
+    telling = [w for w in words if w not in HOLDER_WORDS]
+    return bool(telling) and (DROPPED_WORDS.issuperset(telling) or "-".join(words) in DROPPED_NAMES)
 
 
 @lru_cache(1 << 14)
 def _key(tag: str, attributes: str, in_article: bool) -> str:
-    """A tag with the words of its class, id and role, which tell a template's elements apart, and MARKED if it isn't article text by them."""
+    """A tag with the words of its class, id and role, which tell a template's elements apart, and a sign if it isn't article text by them or the tag."""
     marks = [(kind.lower(), names.lower().strip("\"'")) for kind, names in MARKS.findall(attributes)]
     words = sorted({w for _, names in marks for w in WORDS.findall(names)})
-    # Inside an article, ids are anchors.
-    telling = [names for kind, names in marks if kind != "id" or not in_article and tag not in ANCHORED]
+    # An article's own header has its headline.
+    if tag in DROPPED and not (tag == "header" and in_article):
+        return ".".join([tag, *words]) + BY_TAG
+    telling = [names for kind, names in marks if kind != "id" or tag not in ANCHORED]
     marked = tag == "form" or tag not in ("html", "body", "article", "main") and any(
         _says_dropped(name) for names in telling for name in names.split())
     return ".".join([tag, *words]) + MARKED * marked
 
 
 def _tag(key: str) -> str:
-    return key.split(".")[0].rstrip(MARKED)
+    return key.split(".")[0].rstrip(MARKED + BY_TAG)
 
 
 def _is_dropped(key: str) -> bool:
-    return key.endswith(MARKED) or _tag(key) in DROPPED
+    return key.endswith((MARKED, BY_TAG))
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Each block of text: the keys of the elements around it, the text in plain, and how much of it is links.
+def blocks(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
+    """Each block of text: the keys of the elements around it, a number for each of these, the text in plain, and how much of it is links.
 
-    Marked elements with most of the page's running text lose their mark.
+    Marked elements with most of the page's running text lose their mark,
+    unless there is a headline or much running text that no mark concerns.
     """
     found = list(_blocks(html))
     held: Counter[int] = Counter()
-    total = 0
+    total = free = 0
+    headline = False
     for keys, numbers, text, linked in found:
-        if not any(_tag(k) in DROPPED for k in keys):
-            total += len(text) - linked
-            held.update({n: len(text) - linked for k, n in zip(keys, numbers) if k.endswith(MARKED)})
-    kept = {n for n, size in held.items() if 2 * size > total}
-    return [(tuple(k.rstrip(MARKED) if n in kept else k for k, n in zip(keys, numbers)) if kept else keys, text, linked)
+        running = len(text) - linked
+        if any(k.endswith(BY_TAG) for k in keys):
+            continue
+        total += running
+        marked = {n: running for k, n in zip(keys, numbers) if k.endswith(MARKED)}
+        held.update(marked)
+        if not marked:
+            free += running
+            headline |= running > 0 and bool(keys) and bool(HEADING.match(keys[-1]))
+    kept = {n for n, size in held.items() if 2 * size > total and 4 * free <= size and not headline}
+    if not kept:
+        return found
+    return [(tuple(k.rstrip(MARKED) if n in kept else k for k, n in zip(keys, numbers)), numbers, text, linked)
             for keys, numbers, text, linked in found]
 
 
 def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str, int]]:
-    """As :func:`blocks`, with a number for each element around the text, and all marks."""
+    """As :func:`blocks`, with all marks."""
     stack: list[str] = []
     numbers: list[int] = []
+    flattened: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = at = 0
 
@@ -147,7 +168,9 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str,
         yield from flush()
         if token[2]:
             names = [_tag(k) for k in stack]
-            if tag in names:
+            if flattened[tag]:
+                flattened[tag] -= 1
+            elif tag in names:
                 last = len(names) - 1 - names[::-1].index(tag)
                 del stack[last:], numbers[last:]
         else:
@@ -155,8 +178,12 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str,
                 stack.pop()
                 numbers.pop()
             if tag not in VOID and not token[4].endswith("/"):
-                stack.append(_key(tag, token[4], any(_tag(k) == "article" for k in stack)))
-                numbers.append(token.start())
+                key = _key(tag, token[4], any(_tag(k) == "article" for k in stack))
+                if len(stack) < DEEPEST or _is_dropped(key) and not any(map(_is_dropped, stack)):
+                    stack.append(key)
+                    numbers.append(token.start())
+                else:
+                    flattened[tag] += 1
     if at < len(html):
         parts.append(html[at:])
     yield from flush()
@@ -248,7 +275,7 @@ def page_wrapper(html: str) -> Element:
     root = Element("page")
     path: list[Element] = [root]
     keys: tuple[str, ...] = ()
-    for found, text, linked in blocks(html):
+    for found, _, text, linked in blocks(html):
         same = next((i for i, (x, y) in enumerate(zip(keys, found)) if x != y), min(len(keys), len(found)))
         # A block right after one with the same elements around it is in an element of its own.
         same = min(same, len(found) - 1) if same == len(found) == len(keys) and found else same
@@ -332,14 +359,21 @@ def article_text(html: str | None, path: tuple[str, ...]) -> str:
     tag = _tag(path[-1]) if path else ""
     # Elements that say what they are may carry another class on each page.
     named = tag in ("article", "main")
-    for keys, text, _ in blocks(html or ""):
+    held: Counter[int] = Counter()
+    for keys, numbers, text, linked in blocks(html or ""):
         # The host's pages decide about the elements down to the article.
-        found = any(_tag(k) == tag for k in keys) if named else tuple(k.rstrip(MARKED) for k in keys[:len(path)]) == path
-        if not any(map(_is_dropped, keys[len(path):] if found and not named else keys)):
+        if named:
+            element = next((n for k, n in zip(keys, numbers) if _tag(k) == tag), None)
+        else:
+            element = 0 if tuple(k.rstrip(MARKED) for k in keys[:len(path)]) == path else None
+        if not any(map(_is_dropped, keys[len(path):] if element is not None and not named else keys)):
             anywhere.append(text)
-            if found:
-                inside.append(text)
-    return " ".join(inside or anywhere)
+            if element is not None:
+                inside.append((element, text))
+                held[element] += len(text) - linked
+    # Much shorter articles beside the page's own are teasers of others.
+    longest = max(held.values(), default=0)
+    return " ".join([text for element, text in inside if 2 * held[element] >= longest] or anywhere)
 
 
 def learn_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -383,7 +417,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     def extract(texts: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([article_text(t.as_py(), tuple(p or ())) for t, p in zip(texts, paths.to_pylist())], pa.string())
 
-    found = learn_wrappers(pages, url_col, html_col).select(F.col("host").alias("_host"), "article")
+    found = write_table(learn_wrappers(pages, url_col, html_col).select(F.col("host").alias("_host"), "article"),
+                        work_dir(pages.sparkSession, "articles"))
+    # Pages stay where they are if the paths are few, so that a host with very many isn't in one task.
+    size = found.agg(F.sum(F.length("_host") + F.length(F.array_join("article", ".")) + 100)).first()[0] or 0
+    found = F.broadcast(found) if size <= MOST_BROADCAST else found
     rows = pages.select(F.col(id_col), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     text = F.arrow_udf(extract, "string").asNondeterministic()("html", "article")
     return rows.join(found, host(F.col("url")) == F.col("_host"), "left").select(id_col, "url", text.alias("text"))
