@@ -118,7 +118,7 @@ def test_packing(spark):
 def test_near_copies_never_share_a_sequence(spark, tmp_path):
     # Made-up texts of 60 words: near copies by one word, from a source each; and texts without words.
     words = [f"w{i}" for i in range(60)]
-    texts = [" ".join([*words[:-1], f"end{i}"]) for i in range(6)] + [" ".join(f"x{i}y{j}" for j in range(60)) for i in range(6)] + ["", ""]
+    texts = [" ".join([*words[:-1], f"end{i}"]) for i in range(6)] + [" ".join(f"x{i}y{j}" for j in range(60)) for i in range(6)] + ["", None]
     rows = [(i, t, f"source {i}") for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
     bins = {r["doc_id"]: r["bin"] for r in queries.documents_in_sequences(spark, str(tmp_path)).collect()}

@@ -79,7 +79,7 @@ def pack(docs: DataFrame, length: Column, source: Column, cluster: Column, capac
     groups = max(1, -(-docs.count() // group_rows))
     id_type = rows.schema["id"].dataType.simpleString()
 
-    def pack_group(key, part: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["id", "length", "source", "cluster"], ignore_index=True)
         whole, rest = part["length"] // capacity, part["length"] % capacity
         last = part[rest > 0]

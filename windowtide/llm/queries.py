@@ -53,10 +53,15 @@ def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def packed_bytes():
+    """What a document takes up in a sequence; a null text is an empty one."""
+    return F.octet_length(F.coalesce("text", F.lit(""))) + SEPARATOR_BYTES
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Documents in training sequences; exact copies, and documents of one source, never share a sequence."""
-    words = F.lower(F.regexp_replace("text", r"\s+", " "))
-    return pack(docs, F.octet_length("text") + SEPARATOR_BYTES, F.col("source"), words, SEQUENCE_BYTES)
+    words = F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))
+    return pack(docs, packed_bytes(), F.col("source"), words, SEQUENCE_BYTES)
 
 
 def documents_in_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def documents_in_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     # Texts without words are copies of each other, though in no group.
     cluster = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string")).otherwise("")
     clusters = near_duplicate_groups(docs).groupBy("doc_id").agg(F.min(cluster).alias("cluster"))
-    sizes = docs.select("doc_id", "source", (F.octet_length("text") + SEPARATOR_BYTES).alias("size"))
+    sizes = docs.select("doc_id", "source", packed_bytes().alias("size"))
     return pack(sizes.join(clusters, "doc_id", "left"), F.col("size"), F.col("source"), F.col("cluster"), SEQUENCE_BYTES)
 
 
