@@ -2,7 +2,7 @@
 
 Rows are ``(time, machine, value)`` in arrival order; every fixture runs
 with ``cpu = ram = value`` and with ``ram = 10 * cpu`` so swapped columns
-would show.  Machine names and values are made up for the tests.
+would show.  Names and values stand for no real machine.
 """
 
 from __future__ import annotations
