@@ -103,6 +103,15 @@ def test_decimal_rounding(spark):
     assert [r.r for r in got[1:]] == [Decimal("1.0001"), Decimal("-1.0001")]
 
 
+def test_equal_late_rows_each_give_a_revision(spark):
+    # Both late rows have the same place in the order and the same values.
+    rows = [(0, 5, "on_time", 1), (0, 6, "on_time", 3), (0, 9, "late", 8), (0, 9, "late", 8)]
+    labelled = spark.createDataFrame([("m", *r[:3], Decimal(r[3])) for r in rows],
+                                     "machine string, s long, offset long, status string, cpu decimal(38,18)")
+    got = refire_revisions(labelled, 3, group=["machine"], measures=["cpu"])
+    assert sorted((r.revision, r.cpu) for r in got.collect()) == [(0, Decimal(2)), (1, Decimal(4)), (2, Decimal(5))]
+
+
 # ---------------------------------------------------------------- streams
 
 def _records(rows, ram_scale, json_keys, partitions=None, unit=1):

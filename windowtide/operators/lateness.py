@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from windowtide.functions.decimals import MEASURE_TYPE, exact_mean
 from windowtide.functions.times import floor_to, from_epoch_ms, window_starts
-from windowtide.operators.aggregates import partial_sums
+from windowtide.operators.aggregates import means, partial_sums
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -130,34 +130,38 @@ def refire_revisions(labelled: DataFrame, size: int, group: Sequence[str] = ("pa
     """Every result of the refire contract: ``*group, ts, revision, cpu, ram``.
 
     Within one key and window the clock only grows in arrival order, so the
-    on-time rows come first, then the late ones, then the dropped ones.  A
-    running sum over admitted rows therefore gives, at the last on-time row,
-    revision 0 and, at each late row, that row's revision; no per-window
-    state or Python is needed, and each window is an independent, small
-    window-function partition.
+    on-time rows come first, then the late ones.  The on-time rows are summed
+    before anything is put in order; a running sum over that one row and the
+    late ones, which are few, then gives a result for each.
     """
-    w = Window.partitionBy(*group, "s").orderBy(*order_by)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    admitted = F.col("status") != F.lit(DROPPED)
-    on_time = F.col("status") == F.lit(ON_TIME)
-    late = F.col("status") == F.lit(LATE)
-    rows = labelled.where(admitted).select(
-        *group, "s", *order_by, *measures, "status",
-        F.count(F.lit(1)).over(running).alias("_n"),
-        *[F.sum(m).over(running).cast(MEASURE_TYPE).alias(f"_{m}") for m in measures],
-        F.count(F.when(on_time, 1)).over(whole).alias("_n_on"),
-        F.lead(on_time.cast("int"), 1, 0).over(w).alias("_next_on"),
+    late = F.when(F.col("status") == F.lit(LATE), F.struct(*dict.fromkeys([*order_by, *measures])))
+    sums = (
+        labelled.where(F.col("status") != F.lit(DROPPED))
+        .groupBy(*group, "s", late.alias("late"))
+        .agg(*partial_sums(measures))
     )
-    emits = (on_time & (F.col("_next_on") == 0)) | late
-    revision = F.when(on_time, F.lit(0)).otherwise(
-        F.col("_n") - F.col("_n_on") - 1 + F.when(F.col("_n_on") > 0, 1).otherwise(0)
+    # Late rows that are equal in all of this each give a result of their own.
+    is_late = F.col("late").isNotNull()
+    copies = F.when(is_late, F.col("samples")).otherwise(F.lit(1).cast("bigint"))
+    parts = sums.select(
+        *group, "s", "late",
+        *[F.when(is_late, F.col("late")[m]).otherwise(F.col(f"{m}_sum")).cast(MEASURE_TYPE).alias(m) for m in measures],
+        F.when(is_late, 1).otherwise(F.col("samples")).alias("samples"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("copy"),
     )
-    return rows.where(emits).select(
+    order = Window.partitionBy(*group, "s").orderBy(F.col("late").asc_nulls_first(), "copy")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.select(
+        *group,
+        "s",
+        (F.row_number().over(order) - 1).alias("revision"),
+        *[F.sum(m).over(running).cast(MEASURE_TYPE).alias(f"{m}_sum") for m in measures],
+        F.sum("samples").over(running).alias("samples"),
+    ).select(
         *group,
         from_epoch_ms(F.col("s") + F.lit(size - 1)).alias("ts"),
-        revision.cast("int").alias("revision"),
-        *[exact_mean(f"_{m}", "_n", scale).alias(m) for m in measures],
+        "revision",
+        *means(measures, scale),
     )
 
 
