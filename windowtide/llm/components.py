@@ -1,11 +1,27 @@
 """Connected components of a graph held as a table of links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowtide.sources.sinks import checkpoint_root
 
 
+# Links of one node are spread over so many parts.
+PARTS = 256
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """``links`` with ``m``, the smallest ``b`` of all links that share their ``a``.
+
+    A minimum is found for each part of a node's links and handed back to the
+    same parts, so the links of a node with very many never meet in one task.
+    """
+    parted = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    minima = parted.groupBy("a", "part").agg(F.min("b").alias("m"))
+    minima = minima.withColumn("m", F.min("m").over(Window.partitionBy("a")))
+    return parted.join(minima, ["a", "part"]).drop("part")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a``, ``b``).
 
@@ -14,9 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round hangs every node's larger neighbours, and then the node itself,
     onto its smallest neighbour, until each component is a star around its
-    smallest node.  The minima are grouped aggregates, so a node with very
-    many links costs one partial result per task.  Rounds are checkpointed to
-    the shared folder; a lost executor costs one round at most.
+    smallest node.  Rounds are checkpointed to the shared folder; a lost
+    executor costs one round at most.
     """
     checkpoint_root(links.sparkSession)
 
@@ -30,12 +45,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, now = None, summary(edges)
     while now != before:
         around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        hung = around.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        roots = hung.groupBy("a").agg(F.min("b").alias("m"))
+        hung = _with_smallest(around).where("b > a").select(F.col("b").alias("a"), F.least("m", "a").alias("b")).distinct()
         edges = (
-            hung.join(roots, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
-            .union(roots).distinct().checkpoint()
+            _with_smallest(hung).select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+            .union(hung.groupBy("a").agg(F.min("b"))).distinct().checkpoint()
         )
         before, now = now, summary(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
