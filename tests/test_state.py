@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from windowtide.flows.contracts import WINDOWS_SCHEMA
+from windowtide.flows.state import newest
 from windowtide.flows.watermark import read_late_drops
 from windowtide.plans import streams
 
 
+def test_windows_that_are_done_are_written_once(spark, sf0001, tmp_path):
+    table = str(tmp_path / "table")
+    streams.run_refire_means(spark, sf0001, "metric_records.parquet", table, str(tmp_path / "checkpoint"))
+    held, _ = newest(spark, table, "windows", WINDOWS_SCHEMA)
+    assert held.where("kept").count() == held.count() > 0
+    assert streams.refire_results(spark, table).count() > held.count()
+
+
 def test_late_drop_counter_reads_each_batch_once(spark, sf0001, tmp_path):
     table = str(tmp_path / "table")
     streams.run_late_drop_counter(spark, sf0001, "metric_records.parquet", table, str(tmp_path / "checkpoint"))

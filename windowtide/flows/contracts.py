@@ -8,8 +8,7 @@ the archive jobs (:mod:`windowtide.operators.clocks`,
 :mod:`windowtide.operators.lateness`).  Below the stream's table are:
 
 ``clocks``       per topic partition the clock and the last offset counted
-``windows``      sums of windows: ``emitted`` rows are new results, ``kept``
-                 rows are the open windows that the next batch goes on with
+``windows``      sums of the open windows that the next batch goes on with
 ``results``      sums of emitted windows, a folder for each batch
 ``passed_over``  likewise, records at or below the last offset: repeated
                  deliveries, and records handed over out of offset order
@@ -102,8 +101,11 @@ def refire_step(size: int, bound: int, lateness: int) -> WindowStep:
 def write_windows(windows: WindowStep, clocked: DataFrame, clocks: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Take the windows on by a batch; returns the batch's results."""
     opened = left_by(clocked.sparkSession, table, "windows", batch_id - 1, WINDOWS_SCHEMA).where("kept")
-    done = leave(windows(clocked, opened, clocks), table, "windows", batch_id)
-    return _results(write_table(done.where("emitted"), f"{table}/results/batch_id={batch_id}", "overwrite"))
+    done = windows(clocked, opened, clocks).persist()
+    leave(done.where("kept"), table, "windows", batch_id)
+    found = write_table(done.where("emitted"), f"{table}/results/batch_id={batch_id}", "overwrite")
+    done.unpersist()
+    return _results(found)
 
 
 def start_contract(records: DataFrame, windows: WindowStep, table: str, checkpoint: str,
