@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from windowtide.flows.contracts import WINDOWS_SCHEMA
-from windowtide.flows.state import newest
+from windowtide.flows.state import left_by, newest
 from windowtide.flows.watermark import read_late_drops
 from windowtide.plans import streams
 
 
+def test_first_batch_is_not_joined_with_empty_state(spark):
+    before = left_by(spark, "unused", "clocks", -1, "id long, clock long")
+    joined = spark.range(10).join(before, "id", "left")
+    assert "Join" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.where("clock is null").count() == 10
+
+
 def test_windows_that_are_done_are_written_once(spark, sf0001, tmp_path):
     table = str(tmp_path / "table")
     streams.run_refire_means(spark, sf0001, "metric_records.parquet", table, str(tmp_path / "checkpoint"))

@@ -21,7 +21,8 @@ def _folder(table: str, name: str, batch_id: int) -> str:
 def left_by(spark: SparkSession, table: str, name: str, batch_id: int, schema: str) -> DataFrame:
     """What batch ``batch_id`` left as ``name``; nothing before the first batch."""
     if batch_id < 0:
-        return spark.createDataFrame([], schema)
+        # Spark sees that this is empty and leaves out joins with it.
+        return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).where(F.lit(False)).select("row.*")
     return spark.read.schema(schema).parquet(_folder(table, name, batch_id))
 
 
