@@ -59,6 +59,20 @@ def test_near_duplicates(spark, monkeypatch, limits):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bits", [near_duplicates.FILTER_BITS, 1000])
+def test_texts_without_candidates_are_left_out_before_the_shuffle(spark, monkeypatch, bits):
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", bits)
+    texts = spark.range(100_000).select("id", F.lit("text").alias("text"))
+    ids = spark.range(0, 100_000, 20)
+    found = near_duplicates.likely_among(texts, ids)
+    assert found.columns == ["id", "text"]
+    passed = {r["id"] for r in found.collect()}
+    assert passed >= set(range(0, 100_000, 20))
+    if bits > 1000:
+        assert len(passed) < 12_500
+    assert near_duplicates.likely_among(texts, ids.limit(0)).count() == 0
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, i) for i in range(60, 90)] + [(7, 7), (None, 3), (61, 50)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
