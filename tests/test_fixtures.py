@@ -23,7 +23,7 @@ from windowtide.operators.windows import window_means
 from windowtide.sources.tables import BROKER_SCHEMA, RECORD_SCHEMA
 from windowtide.flows.transactions import committed_batches
 from windowtide.flows.contracts import grace_step, refire_step, results, start_contract
-from windowtide.flows.sinks import run_to_end, start_parquet
+from windowtide.flows.sinks import run_to_end, start_parquet, state_on_disk
 from windowtide.flows.sources import read_files
 from windowtide.flows.watermark import read_late_drops, start_late_drop_counter, watermark_means
 
@@ -196,6 +196,33 @@ def test_x4_watermark_boundaries(spark, tmp_path):
         (100, "m", Decimal(2)), (100, "x", Decimal(0))]
 
 
+def test_watermark_stream_holds_a_record_once_on_disk(spark, tmp_path):
+    # Two records in three windows each, one of them delivered again in a later batch.
+    records = _records([(100, "m", 1), (105, "m", 3)], 1, json_keys=False)
+    src, key = str(tmp_path / "src"), "spark.sql.streaming.stateStore.providerClass"
+    _feed(spark, src, [records, records[:1]])
+    stream = watermark_means(read_files(spark, src, RECORD_SCHEMA, max_files_per_trigger=1), 30, 10, 50)
+    before = spark.conf.get(key)
+    with state_on_disk(spark):
+        query = start_parquet(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert spark.conf.get(key) == before
+    run_to_end(query)
+    held = [op for p in query.recentProgress for op in p.stateOperators if op.operatorName == "dedupe"]
+    assert [op.numRowsUpdated for op in held][:2] == [2, 0]
+    assert all(any(m.startswith("rocksdb") for m in op.customMetrics) for op in held)
+
+
+def test_watermark_stream_counts_late_rows_and_copies_in_open_windows(spark, tmp_path):
+    # With W = 120, [90, 120) is closed to the row at 115 but [100, 130) and [110, 140) are open.
+    records = _records([(115, "m", 1), (170, "x", 0), (171, "x", 0), (115, "m", 3), (300, "x", 0)], 1, json_keys=False)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    _feed(spark, src, [[records[0]], [records[1]], [records[2]], [records[0], records[3]], [records[4]]])
+    stream = watermark_means(read_files(spark, src, RECORD_SCHEMA, max_files_per_trigger=1), 30, 10, 50)
+    run_to_end(start_parquet(stream, out, str(tmp_path / "ck")))
+    got = spark.read.parquet(out).where("machine = 'm'").select(epoch_ms("window_start"), "samples", "cpu")
+    assert sorted(map(tuple, got.collect())) == [(90, 1, Decimal(1)), (100, 2, Decimal(2)), (110, 2, Decimal(2))]
+
+
 def test_late_drops_are_those_of_the_stream(spark, tmp_path):
     records = _records([(101, "m", 1), (200, "x", 0), (102, "m", 3), (103, "m", 50)], 1, json_keys=False)
     src, table = str(tmp_path / "src"), str(tmp_path / "table")
