@@ -59,6 +59,28 @@ def test_near_duplicates(spark, monkeypatch, limits):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_words_are_told_apart_whatever_their_length():
+    odd = [c * n for c in ("a", "b", "\0", "`", "é", "語") for n in (*range(1, 12), 15, 16, 17, 31, 32, 33, 70)]
+    odd += [w + end for w in ("a", "a" * 7, "a" * 8, "a" * 31, "a" * 32) for end in ("\0", "\x1f", "\x85", "\u00a0b")]
+    hashed = near_duplicates.word_hashes("\t".join(odd))
+    assert len(hashed) == len(odd)
+    assert len(set(hashed.tolist())) == len(set(odd))
+    assert near_duplicates.word_hashes(" \r\n\v\f" + " \n ".join(odd).replace("a", "A") + "\t").tolist() == hashed.tolist()
+    assert [len(near_duplicates.shingles(t)) for t in (None, "", " \n", "a", "a b c d", "a b c d e", "a " * 9, "a b c " * 9)] == [0, 0, 0, 1, 1, 1, 1, 3]
+
+
+def test_only_long_words_are_hashed_one_by_one(monkeypatch):
+    hashed = []
+
+    def counted(word):
+        hashed.append(word)
+        return len(word)
+
+    monkeypatch.setattr(near_duplicates.xxhash, "xxh64_intdigest", counted)
+    assert len(near_duplicates.shingles(" ".join(["long" * 20, *(f"new{i}" for i in range(1000))]))) == 997
+    assert hashed == [b"long" * 20]
+
+
 @pytest.mark.parametrize("bits", [near_duplicates.FILTER_BITS, 1000])
 def test_texts_without_candidates_are_left_out_before_the_shuffle(spark, monkeypatch, bits):
     monkeypatch.setattr(near_duplicates, "FILTER_BITS", bits)
